@@ -70,7 +70,7 @@ def first_delivery(batches: DataFrame) -> DataFrame:
 
 def _attr(name: str) -> F.Column:
     vals = F.filter(F.col("s.attributes"), lambda a: a["key"] == F.lit(name))
-    return F.coalesce(F.element_at(vals, 1)["value"]["stringValue"], F.lit(""))
+    return F.coalesce(F.try_element_at(vals, F.lit(1))["value"]["stringValue"], F.lit(""))
 
 
 def _whole(text: F.Column) -> F.Column:
