@@ -2,10 +2,11 @@
 
 from spanscope.functions.columns import (
     epoch_micros,
+    floor_div,
     log2_bucket,
     nullif_zero,
     span_end,
     time_bucket,
 )
 
-__all__ = ["epoch_micros", "log2_bucket", "nullif_zero", "span_end", "time_bucket"]
+__all__ = ["epoch_micros", "floor_div", "log2_bucket", "nullif_zero", "span_end", "time_bucket"]

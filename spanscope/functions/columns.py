@@ -24,6 +24,13 @@ def time_bucket(start_ns, bucket_ns) -> Column:
     return start - F.pmod(start, size)
 
 
+def floor_div(value, divisor: int) -> Column:
+    """Integer division rounding toward negative infinity, exact for any bigint."""
+    v = _col(value)
+    d = F.lit(int(divisor))
+    return F.call_function("div", v - F.pmod(v, d), d)
+
+
 def span_end(start_ns="start_ns", duration_ns="duration_ns") -> Column:
     """End time of a span in nanoseconds."""
     return _col(start_ns) + _col(duration_ns)

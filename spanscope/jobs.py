@@ -22,6 +22,10 @@ from spanscope.sources.requests import DELETE, parse_api_requests
 from spanscope.sources.spans import canonical, normalize_spans, read_table
 from spanscope.session import fresh_path
 from spanscope.operators.calls import span_calls
+from spanscope.schema import EXPORT_BATCH_SCHEMA
+from spanscope.streaming import graph as sg
+from spanscope.streaming import jobs as sj
+from spanscope.streaming.common import file_stream, run_until_drained
 
 DEFAULT_TENANT = "007"
 
@@ -332,3 +336,89 @@ def compact_span_table(spark, base, table: str | None = None):
 def ingest_export_batches(spark, base):
     accepted, _ = parse_export_batches(_raw(spark, base, "export_batches"))
     return accepted
+
+
+
+# --- streaming --------------------------------------------------------------
+
+
+def _span_stream(spark, base):
+    return file_stream(spark, f"{base.rstrip('/')}/trace_spans.parquet*")
+
+
+def stream_ingest_spans(spark, base, table: str | None = None):
+    """Stream the raw span file(s) into a fresh stored table and read it back."""
+    table = table or _fresh_table(spark)
+    root = fresh_path(spark, "stream-ingest")
+    stored = sj.run_stream_ingest_spans(
+        _span_stream(spark, base), table, f"{root}/checkpoint", f"{root}/quarantine"
+    )
+    return stored
+
+
+def stream_ingest_export_batches(spark, base, table: str | None = None):
+    table = table or _fresh_table(spark)
+    root = fresh_path(spark, "stream-export")
+    stream = file_stream(spark, f"{base.rstrip('/')}/export_batches.parquet*", EXPORT_BATCH_SCHEMA)
+    return sj.run_stream_ingest_export_batches(
+        stream, table, f"{root}/accepted", f"{root}/checkpoint", f"{root}/quarantine"
+    )
+
+
+def stream_span_timeline(spark, base):
+    root = fresh_path(spark, "stream-timeline")
+    return sj.run_changelog(
+        sj.span_timeline_query(_span_stream(spark, base)), f"{root}/changes", f"{root}/checkpoint",
+        sj.TIMELINE_SCHEMA, ["landscape", "commit_hash", "epoch_ns"],
+    )
+
+
+def stream_span_timeline_watermarked(spark, base):
+    root = fresh_path(spark, "stream-timeline-wm")
+    return sj.run_changelog(
+        sj.span_timeline_watermarked_query(_span_stream(spark, base)), f"{root}/changes", f"{root}/checkpoint",
+        sj.TIMELINE_SCHEMA, ["landscape", "commit_hash", "epoch_ns"],
+    )
+
+
+def late_spans(spark, base):
+    root = fresh_path(spark, "late-spans")
+    run_until_drained(
+        sj.late_spans_query(_span_stream(spark, base)).writeStream.format("parquet")
+        .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/rows")
+    )
+    return spark.read.parquet(f"{root}/rows")
+
+
+def ingest_lag(spark, base):
+    root = fresh_path(spark, "ingest-lag")
+    return sj.run_changelog(
+        sj.ingest_lag_query(_span_stream(spark, base)), f"{root}/changes", f"{root}/checkpoint",
+        sj.LAG_SCHEMA, ["landscape_token", "hour_start"],
+    )
+
+
+def stream_dedupe_spans(spark, base):
+    root = fresh_path(spark, "stream-dedupe")
+    return sj.run_changelog(
+        sj.dedupe_spans_query(_span_stream(spark, base)), f"{root}/changes", f"{root}/checkpoint",
+        sj.DEDUPE_SCHEMA, ["landscape", "span_id"],
+    )
+
+
+def _call_rollups(spark, base) -> str:
+    root = fresh_path(spark, "stream-calls")
+    sg.run_call_rollups(_span_stream(spark, base), f"{root}/rollups", f"{root}/checkpoint")
+    return f"{root}/rollups"
+
+
+def stream_communication_graph(spark, base):
+    return sg.graph_from_rollups(spark, _call_rollups(spark, base))
+
+
+def stream_function_calls(spark, base):
+    return sg.function_calls_from_rollups(spark, _call_rollups(spark, base))
+
+
+def stream_edge_window_counts(spark, base):
+    return sg.edge_window_counts_from_rollups(spark, _call_rollups(spark, base))

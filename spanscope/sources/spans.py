@@ -18,9 +18,10 @@ from spanscope.schema import (
 )
 
 
-def read_raw_spans(spark: SparkSession, path: str) -> DataFrame:
-    """Scan raw span Parquet files with the declared schema (never inferred)."""
-    return spark.read.schema(RAW_SPAN_SCHEMA).parquet(path)
+def read_raw_spans(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Scan raw span Parquet files (a path or a list of paths) with the declared schema."""
+    paths = [path] if isinstance(path, str) else list(path)
+    return spark.read.schema(RAW_SPAN_SCHEMA).parquet(*paths)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
