@@ -51,3 +51,57 @@ def edge_breakdown(calls: DataFrame, edges: DataFrame, keys: Sequence[str]) -> D
         "call_count",
         "execution_time",
     )
+
+
+def call_rollup(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Calls reduced to one row per (keys, source, target, callee entity, function name).
+
+    Carries call count, total and bounds, so both the merged graph and the
+    per-function breakdown can be built from it; it combines map-side, so
+    the expensive call rows are shuffled once, already reduced.
+    """
+    return calls.groupBy(*keys, "source_id", "target_id", "entity_id", "func_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("duration_ns").alias("t"),
+        F.min("start_ns").alias("lo"),
+        F.max(F.col("start_ns") + F.col("duration_ns")).alias("hi"),
+    )
+
+
+def edges_from_rollup(rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Directed edges (as :func:`spanscope.operators.edges.directed_edges`) from a call rollup."""
+    keys = list(keys)
+    edge = [*keys, "source_id", "target_id"]
+    per_function = rollup.groupBy(*edge, "func_name").agg(
+        F.sum("n").alias("n"), F.sum("t").alias("t"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
+    return per_function.groupBy(*edge).agg(
+        F.sum("n").alias("request_count"),
+        F.count(F.lit(1)).alias("function_count"),
+        F.sum("t").alias("execution_time"),
+        F.min("lo").alias("from_ns"),
+        F.max("hi").alias("to_ns"),
+    )
+
+
+def rollup_breakdown(rollup: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per-function breakdown of every edge row of ``edges`` from a call rollup.
+
+    Same result as :func:`edge_breakdown` over the raw calls; the rollup
+    rows stand for many calls each, so far fewer rows meet the edges.
+    """
+    keys = list(keys)
+    between = calls_between(rollup, edges, keys)
+    grouped = between.groupBy(
+        *keys, "edge_source", "edge_target", "entity_id", "target_id", "func_name"
+    ).agg(F.sum("n").alias("call_count"), F.sum("t").alias("execution_time"))
+    return grouped.select(
+        *keys,
+        "edge_source",
+        "edge_target",
+        F.col("entity_id").alias("id"),
+        F.col("func_name").alias("name"),
+        (F.col("target_id") == F.col("edge_target")).alias("is_forward"),
+        "call_count",
+        "execution_time",
+    )

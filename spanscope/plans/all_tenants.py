@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanscope.functions import time_bucket
-from spanscope.operators.breakdown import edge_breakdown
+from spanscope.operators.breakdown import call_rollup, edges_from_rollup, rollup_breakdown
 from spanscope.operators.calls import span_calls
 from spanscope.operators.edges import GRAPH_COLUMNS, directed_edges, merge_directions
 from spanscope.operators.filters import check_bucket
@@ -104,19 +104,20 @@ def communication_graph_windows(spans: DataFrame, window_ns: int = HOUR_NS) -> D
 def function_calls_all(spans: DataFrame, graph: DataFrame | None = None) -> DataFrame:
     """Per-function breakdown of every merged edge of every tenant and commit.
 
-    Calls are joined to the graph's edges on tenant, commit and the unordered
-    object pair; both the graph and the breakdown read the same call join,
-    whose shuffle Spark reuses within the plan.
+    Calls are reduced once to a rollup per (tenant, commit, source, target,
+    callee entity, function); the merged graph is built from that rollup and
+    the rollup is then joined to the graph's edges on tenant, commit and the
+    unordered object pair. Spark reuses the rollup's shuffle for both uses.
     """
-    calls = span_calls(spans)
+    rollup = call_rollup(span_calls(spans), TENANT_COMMIT)
     if graph is None:
-        graph = communication_graph_all(spans)
+        graph = merge_directions(edges_from_rollup(rollup, TENANT_COMMIT), TENANT_COMMIT)
     edges = graph.select(
         *TENANT_COMMIT,
         F.col("source_id").alias("edge_source"),
         F.col("target_id").alias("edge_target"),
     )
-    out = edge_breakdown(calls, edges, TENANT_COMMIT)
+    out = rollup_breakdown(rollup, edges, TENANT_COMMIT)
     return out.select(
         *TENANT_COMMIT,
         F.col("edge_source").alias("source_id"),
