@@ -10,6 +10,7 @@ the session's shared scratch space (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spanscope.plans import all_tenants, graphs, inventory, latency, replay, service, sessions, trees
 from spanscope.sources import export, tables
-from spanscope.sources.export_batches import parse_export_batches
+from spanscope.sources import export_batches
 from spanscope.sources.requests import DELETE, parse_api_requests
 from spanscope.sources.spans import canonical, normalize_spans, read_table
 from spanscope.session import fresh_path
@@ -29,6 +30,8 @@ from spanscope.streaming.common import file_stream, run_until_drained
 
 DEFAULT_TENANT = "007"
 
+log = logging.getLogger(__name__)
+
 
 def _spans(spark: SparkSession, base: str, keep=()) -> DataFrame:
     return normalize_spans(read_table(spark, base, "trace_spans"), keep=keep, with_attributes=False)
@@ -321,6 +324,10 @@ def process_deletion_requests(spark, base, table: str | None = None):
     reqs = _raw(spark, base, "api_requests").where(
         (F.col("method") == "DELETE") & (F.col("route") == DELETE)
     )
+    rejected = reqs.where(F.col("landscape_token") == "").select("request_id", "requested_at", "client_id")
+    rejected_path = fresh_path(spark, "rejected-deletions")
+    rejected.write.parquet(rejected_path)
+    log.info("deletion requests without a tenant were rejected; listed in %s", rejected_path)
     tokens = [r[0] for r in reqs.where(F.col("landscape_token") != "").select("landscape_token").distinct().collect()]
     for t in tokens:
         tables.delete_landscape(spark, table, t)
@@ -333,9 +340,12 @@ def compact_span_table(spark, base, table: str | None = None):
     return canonical(tables.compact_span_table(spark, table))
 
 
-def ingest_export_batches(spark, base):
-    accepted, _ = parse_export_batches(_raw(spark, base, "export_batches"))
-    return accepted
+def ingest_export_batches(spark, base, table: str | None = None):
+    """Parse the export batches into a fresh span table; returns the accepted spans."""
+    table = table or _fresh_table(spark)
+    return export_batches.ingest_export_batches(
+        _raw(spark, base, "export_batches"), table, "export", fresh_path(spark, "export-quarantine")
+    )
 
 
 

@@ -135,3 +135,21 @@ def to_stored_spans(accepted: DataFrame) -> DataFrame:
         F.when(F.col("commit_hash") != "", F.create_map(F.lit(COMMIT_KEY), F.col("commit_hash")))
         .otherwise(F.create_map().cast("map<string,string>")).alias("attributes"),
     )
+
+
+def ingest_export_batches(
+    batches: DataFrame, table: str, ingest_id: str = "export", quarantine_path: str | None = None
+) -> DataFrame:
+    """Parse export batches, append the accepted spans to the span table, and return them.
+
+    Accepted spans (with their ``batch_id``) are computed once and reused for
+    the table write and the returned rows; rejected payloads and spans are
+    written to ``quarantine_path`` with their reason when it is given.
+    """
+    from spanscope.sources import tables
+
+    accepted, rejected = parse_export_batches(batches)
+    tables.write_spans(to_stored_spans(accepted), table, ingest_id)
+    if quarantine_path is not None:
+        rejected.write.mode("overwrite").parquet(quarantine_path)
+    return accepted

@@ -58,3 +58,13 @@ def test_matches_plain_python(spark, data_dir, scale):
     got = sorted((tuple(r) for r in jobs.ingest_export_batches(spark, base).collect()), key=repr)
     assert got == brute_force(os.path.join(base, "export_batches.parquet"))
     assert len(got) > 0
+
+
+def test_accepted_spans_land_in_the_span_table(spark, data_dir):
+    from spanscope.sources import tables
+
+    base = os.path.join(data_dir, "sf0.01")
+    accepted = jobs.ingest_export_batches(spark, base, table="export_ingest_check")
+    stored = tables.read_spans(spark, "export_ingest_check")
+    cols = ["landscape", "span_id", "parent_span_id", "object_id", "entity_id", "func_name", "start_ns", "duration_ns", "commit_hash"]
+    assert sorted(map(tuple, stored.select(*cols).collect())) == sorted(map(tuple, accepted.select(*cols).collect()))
