@@ -34,9 +34,11 @@ LATE_AFTER_US = 600_000_000  # ten minutes, in microseconds
 
 def _ingest_batch(table: str, quarantine_path: str, name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         good, bad = tables.split_quarantine(batch)
         tables.write_spans(good, table, f"{name}_{batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        batch.unpersist()
 
     return write
 
