@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscope.plans import all_tenants, graphs, inventory, latency, replay, service, sessions, trees
+from spanscope.plans import all_tenants, graphs, health, inventory, latency, replay, service, sessions, trees
 from spanscope.sources import export, tables
 from spanscope.sources import export_batches
 from spanscope.sources.requests import DELETE, parse_api_requests
@@ -204,6 +204,14 @@ def span_health(spark, base):
     return inventory.span_health(_raw(spark, base))
 
 
+def edge_error_rates(spark, base):
+    return health.edge_error_rates(_spans(spark, base, keep=("status_code",)))
+
+
+def service_graph(spark, base):
+    return health.service_graph(_spans(spark, base, keep=("service_name",)))
+
+
 # --- latency ----------------------------------------------------------------
 
 

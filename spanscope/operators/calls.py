@@ -19,7 +19,7 @@ CALL_COLUMNS = [
 ]
 
 
-def span_calls(spans: DataFrame, children: DataFrame | None = None) -> DataFrame:
+def span_calls(spans: DataFrame, children: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Pair each child span with every span of its tenant whose id is its parent id.
 
     ``spans`` supplies the parents; ``children`` (default: ``spans``) the
@@ -31,6 +31,7 @@ def span_calls(spans: DataFrame, children: DataFrame | None = None) -> DataFrame
 
     Roots (parent id ``''``) are removed from the child side before the
     shuffle: they share one key and can never match a non-empty span id.
+    ``extra`` names further child columns to carry (such as ``status_code``).
     Both sides are projected to the few columns the aggregations need, so
     the join shuffles narrow rows; adaptive execution picks broadcast or
     sort-merge and splits skewed parent keys at run time.
@@ -47,10 +48,11 @@ def span_calls(spans: DataFrame, children: DataFrame | None = None) -> DataFrame
         "func_name",
         "start_ns",
         "duration_ns",
+        *extra,
     )
     parents = spans.select(
         "landscape",
         F.col("span_id").alias("parent_span_id"),
         F.col("object_id").alias("source_id"),
     )
-    return kids.join(parents, ["landscape", "parent_span_id"], "inner").select(*CALL_COLUMNS)
+    return kids.join(parents, ["landscape", "parent_span_id"], "inner").select(*CALL_COLUMNS, *extra)
