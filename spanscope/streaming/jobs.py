@@ -9,7 +9,7 @@ losing or double-counting rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -20,11 +20,10 @@ from pyspark.sql.types import (
 )
 
 from spanscope.functions import floor_div, span_end, time_bucket
-from spanscope.schema import EXPORT_BATCH_SCHEMA
 from spanscope.sources import tables
 from spanscope.sources.export_batches import SPAN_COLUMNS, parse_export_batches, to_stored_spans
 from spanscope.sources.spans import normalize_spans
-from spanscope.streaming.common import changelog_sink, file_stream, latest_per_key, run_until_drained
+from spanscope.streaming.common import changelog_sink, latest_per_key, run_until_drained
 
 LATE_AFTER_US = 600_000_000  # ten minutes, in microseconds
 
