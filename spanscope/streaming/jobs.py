@@ -184,18 +184,15 @@ LAG_SCHEMA = StructType(
 )
 
 
-def ingest_lag_query(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
+def ingest_lag_query(stream: DataFrame) -> DataFrame:
     """Rows, late rows and worst lag per tenant and arrival hour.
 
-    Arrival time only moves forward in the stream, so a watermark on it lets
-    finished hours leave the state; the delay absorbs arrival-order jitter
-    between files.
+    No watermark: every row counts however the stream is batched or
+    ordered. The state holds one small row per tenant and hour.
     """
     lag = F.unix_micros("ingested_at") - _end_us()
     rows = stream.select("landscape_token", "ingested_at", lag.alias("lag"))
-    agg = rows.withWatermark("ingested_at", delay).groupBy(
-        "landscape_token", F.window("ingested_at", "1 hour")
-    ).agg(
+    agg = rows.groupBy("landscape_token", F.window("ingested_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum((F.col("lag") > LATE_AFTER_US).cast("long")).alias("late_count"),
         F.max("lag").alias("max_lag_us"),

@@ -115,3 +115,19 @@ def test_watermarked_timeline_drops_only_late_spans(spark, chunk_dir):
         # A watermark can only lose spans, never invent them.
         assert 0 < count <= full[(land, commit, epoch)]
     assert sum(r[3] for r in rows_of_spark(got)) > 0.9 * sum(full.values())
+
+
+def test_ingest_lag_counts_every_row_in_any_order(spark, chunk_dir, data_dir):
+    from spanscope.plans.reference_sql import reference_sql
+    from tests.oracle import duck, rows_of_sql
+
+    # Newest files first: arrival order is reversed across micro-batches.
+    order = list(reversed(chunk_dir))
+    src = feed(order, CHUNKS)
+    work = tempfile.mkdtemp(prefix="spanscope-lag-")
+    got = sj.run_changelog(
+        sj.ingest_lag_query(file_stream(spark, src, max_files=1)),
+        f"{work}/changes", f"{work}/cp", sj.LAG_SCHEMA, ["landscape_token", "hour_start"],
+    )
+    want = rows_of_sql(duck(os.path.join(data_dir, "sf0.01")), reference_sql("ingest_lag"))
+    assert rows_of_spark(got) == want
