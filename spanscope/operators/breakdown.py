@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 BREAKDOWN_COLUMNS = ["id", "name", "is_forward", "call_count", "execution_time"]
 
 
+def filter_endpoint_pair(calls: DataFrame, source_id: str, target_id: str) -> DataFrame:
+    """Calls between two objects, in either direction."""
+    s, t = F.lit(source_id), F.lit(target_id)
+    return calls.where(
+        ((F.col("source_id") == s) & (F.col("target_id") == t))
+        | ((F.col("source_id") == t) & (F.col("target_id") == s))
+    )
+
+
+def call_direction(target: F.Column) -> F.Column:
+    """``is_forward``: the callee is the edge's named target, so naming order decides it."""
+    return F.col("target_id") == target
+
+
 def calls_between(calls: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Calls whose endpoints are an edge's two objects, in either direction.
 
@@ -47,7 +61,7 @@ def edge_breakdown(calls: DataFrame, edges: DataFrame, keys: Sequence[str]) -> D
         "edge_target",
         F.col("entity_id").alias("id"),
         F.col("func_name").alias("name"),
-        (F.col("target_id") == F.col("edge_target")).alias("is_forward"),
+        call_direction(F.col("edge_target")).alias("is_forward"),
         "call_count",
         "execution_time",
     )
@@ -101,7 +115,7 @@ def rollup_breakdown(rollup: DataFrame, edges: DataFrame, keys: Sequence[str]) -
         "edge_target",
         F.col("entity_id").alias("id"),
         F.col("func_name").alias("name"),
-        (F.col("target_id") == F.col("edge_target")).alias("is_forward"),
+        call_direction(F.col("edge_target")).alias("is_forward"),
         "call_count",
         "execution_time",
     )

@@ -69,6 +69,57 @@ def directed_edges(
     )
 
 
+def pair_reverse_edges(edges: DataFrame, keys: Sequence[str] = ("landscape", "commit_hash")) -> DataFrame:
+    """Attach to each directed edge its reverse edge as the struct ``rev`` (null when missing).
+
+    The reverse of (a, b) is (b, a); a self-loop is its own reverse. It is
+    found with a window over the unordered pair instead of a self-join: each
+    window partition holds at most the two directions of one pair, so it
+    cannot skew, and the edge table is scanned once.
+    """
+    keys = list(keys)
+    lo = F.least("source_id", "target_id")
+    hi = F.greatest("source_id", "target_id")
+    w = Window.partitionBy(*keys, lo, hi).orderBy("source_id")
+    row = F.struct("source_id", "from_ns", "to_ns", *EDGE_METRICS)
+    rev = F.when(F.col("source_id") == F.col("target_id"), row).otherwise(
+        F.coalesce(F.lead(row).over(w), F.lag(row).over(w))
+    )
+    return edges.withColumn("rev", rev)
+
+
+def _rev_source() -> F.Column:
+    # A missing reverse edge reads as an empty source, as an unmatched outer join would.
+    return F.coalesce(F.col("rev.source_id"), F.lit(""))
+
+
+def filter_canonical_edges(paired: DataFrame) -> DataFrame:
+    """Keep one of two mirrored edges (source bytewise first) and every one-way edge.
+
+    An edge whose reverse has an empty source counts as one-way, so both
+    ``''->A`` and ``A->''`` survive.
+    """
+    return paired.where((F.col("source_id") <= F.col("target_id")) | (_rev_source() == F.lit("")))
+
+
+def bidirectional_flag() -> F.Column:
+    """Whether the reverse edge exists with a non-empty source."""
+    return _rev_source() != F.lit("")
+
+
+def merge_time_bounds() -> list[F.Column]:
+    """Earliest start and latest end over both directions, ignoring a missing or 0 reverse bound."""
+    return [
+        F.least(F.col("from_ns"), nullif_zero("rev.from_ns")).alias("from_ns"),
+        F.greatest(F.col("to_ns"), nullif_zero("rev.to_ns")).alias("to_ns"),
+    ]
+
+
+def merge_metrics() -> list[F.Column]:
+    """Each metric plus the reverse edge's (0 when missing); a self-loop doubles."""
+    return [(F.col(m) + F.coalesce(F.col(f"rev.{m}"), F.lit(0))).alias(m) for m in EDGE_METRICS]
+
+
 def merge_directions(edges: DataFrame, keys: Sequence[str] = ("landscape", "commit_hash")) -> DataFrame:
     """Merge each directed edge with its reverse into one communication edge.
 
@@ -79,39 +130,18 @@ def merge_directions(edges: DataFrame, keys: Sequence[str] = ("landscape", "comm
     match"). ``is_bidirectional`` says whether b exists with a non-empty
     source; metrics add b's (0 when missing); bounds take the least start and
     greatest end, ignoring a missing or 0 bound of b.
-
-    The reverse edge is found with a window over the unordered pair instead
-    of a self-join: each window partition holds at most the two directions of
-    one pair, so it cannot skew, and the edge table is scanned once.
     """
     keys = list(keys)
-    lo = F.least("source_id", "target_id")
-    hi = F.greatest("source_id", "target_id")
-    w = Window.partitionBy(*keys, lo, hi).orderBy("source_id")
-    row = F.struct(
-        "source_id", "from_ns", "to_ns", *EDGE_METRICS
-    )
-    rev = F.when(F.col("source_id") == F.col("target_id"), row).otherwise(
-        F.coalesce(F.lead(row).over(w), F.lag(row).over(w))
-    )
-    paired = edges.withColumn("rev", rev)
-    rev_src = F.coalesce(F.col("rev.source_id"), F.lit(""))
-    kept = paired.where(
-        (F.col("source_id") <= F.col("target_id")) | (rev_src == F.lit(""))
-    )
-    metrics = [
-        (F.col(m) + F.coalesce(F.col(f"rev.{m}"), F.lit(0))).alias(m) for m in EDGE_METRICS
-    ]
+    kept = filter_canonical_edges(pair_reverse_edges(edges, keys))
     return kept.select(
         *keys,
         "source_id",
         "target_id",
         edge_id().alias("id"),
         edge_name().alias("name"),
-        (rev_src != F.lit("")).alias("is_bidirectional"),
-        F.least(F.col("from_ns"), nullif_zero("rev.from_ns")).alias("from_ns"),
-        F.greatest(F.col("to_ns"), nullif_zero("rev.to_ns")).alias("to_ns"),
-        *metrics,
+        bidirectional_flag().alias("is_bidirectional"),
+        *merge_time_bounds(),
+        *merge_metrics(),
     )
 
 
