@@ -399,6 +399,16 @@ def stream_span_timeline_watermarked(spark, base):
     )
 
 
+def stream_activity_sessions(spark, base):
+    """Activity sessions kept current from the span stream (bucket state), read as sessions."""
+    root = fresh_path(spark, "stream-sessions")
+    buckets = sj.run_changelog(
+        sj.activity_buckets_query(_span_stream(spark, base)), f"{root}/changes", f"{root}/checkpoint",
+        sj.ACTIVITY_BUCKET_SCHEMA, ["landscape", "b"],
+    )
+    return sessions.sessions_from_buckets(buckets)
+
+
 def late_spans(spark, base):
     root = fresh_path(spark, "late-spans")
     run_until_drained(

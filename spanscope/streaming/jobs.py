@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 from spanscope.functions import floor_div, span_end, time_bucket
 from spanscope.sources import tables
 from spanscope.sources.export_batches import SPAN_COLUMNS, parse_export_batches, to_stored_spans
+from spanscope.plans.sessions import activity_buckets
 from spanscope.sources.spans import normalize_spans
 from spanscope.streaming.common import changelog_sink, latest_per_key, run_until_drained
 
@@ -157,6 +158,27 @@ def run_changelog(query_df: DataFrame, out: str, checkpoint: str, schema: Struct
     return latest_per_key(query_df.sparkSession, out, schema, keys)
 
 
+ACTIVITY_BUCKET_SCHEMA = StructType(
+    [
+        StructField("landscape", StringType()),
+        StructField("b", LongType()),
+        StructField("lo", LongType()),
+        StructField("hi", LongType()),
+        StructField("n", LongType()),
+    ]
+)
+
+
+def activity_buckets_query(stream: DataFrame) -> DataFrame:
+    """Running first start, last start and count per tenant and five-minute bucket.
+
+    Sessions over the whole stream follow from these rows with
+    :func:`spanscope.plans.sessions.sessions_from_buckets`; late spans update
+    their bucket, so the sessions stay exact.
+    """
+    return activity_buckets(normalize_spans(stream, with_attributes=False))
+
+
 # --- arrival monitoring -----------------------------------------------------
 
 
