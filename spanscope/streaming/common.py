@@ -37,10 +37,10 @@ def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch's rows to ``path/batch_id=<id>``."""
+    """A ``foreachBatch`` function writing each micro-batch's rows to ``path/micro_batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/micro_batch={batch_id}")
 
     return write
 
@@ -54,9 +54,9 @@ def latest_per_key(spark: SparkSession, path: str, schema: StructType, keys: Seq
     keys = list(keys)
     log = spark.read.schema(_with_batch(schema)).parquet(path)
     values = [c for c in schema.fieldNames() if c not in keys]
-    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("row")
+    newest = F.max_by(F.struct(*values), F.col("micro_batch")).alias("row")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
 
 
 def _with_batch(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField("batch_id", LongType())])
+    return StructType(schema.fields + [StructField("micro_batch", LongType())])

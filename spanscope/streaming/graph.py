@@ -64,7 +64,7 @@ def run_call_rollups(stream: DataFrame, out: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for name, df in _rollups(batch).items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+            df.write.mode("overwrite").parquet(f"{out}/{name}/micro_batch={batch_id}")
         batch.unpersist()
 
     run_until_drained(

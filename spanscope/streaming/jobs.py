@@ -37,7 +37,7 @@ def _ingest_batch(table: str, quarantine_path: str, name: str):
         batch = batch.persist()
         good, bad = tables.split_quarantine(batch)
         tables.write_spans(good, table, f"{name}_{batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/micro_batch={batch_id}")
         batch.unpersist()
 
     return write
@@ -68,9 +68,9 @@ def _export_batch(table: str, out: str, quarantine_path: str, name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = parse_export_batches(batch)
         accepted = accepted.persist()
-        accepted.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        accepted.write.mode("overwrite").parquet(f"{out}/micro_batch={batch_id}")
         tables.write_spans(to_stored_spans(accepted), table, f"{name}_{batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/micro_batch={batch_id}")
         accepted.unpersist()
 
     return write

@@ -68,3 +68,32 @@ def test_accepted_spans_land_in_the_span_table(spark, data_dir):
     stored = tables.read_spans(spark, "export_ingest_check")
     cols = ["landscape", "span_id", "parent_span_id", "object_id", "entity_id", "func_name", "start_ns", "duration_ns", "commit_hash"]
     assert sorted(map(tuple, stored.select(*cols).collect())) == sorted(map(tuple, accepted.select(*cols).collect()))
+
+
+def test_streaming_ingestion_equals_batch_after_restart(spark, data_dir):
+    import tempfile
+    import time
+
+    from spanscope.schema import EXPORT_BATCH_SCHEMA
+    from spanscope.streaming import jobs as sj
+    from spanscope.streaming.common import file_stream
+
+    path = os.path.join(data_dir, "odd", "export_batches.parquet")
+    table = pq.read_table(path).sort_by("received_at")
+    src = tempfile.mkdtemp(prefix="spanscope-eb-src-")
+    work = tempfile.mkdtemp(prefix="spanscope-eb-")
+    half = table.num_rows // 2
+
+    def run():
+        return sj.run_stream_ingest_export_batches(
+            file_stream(spark, src, EXPORT_BATCH_SCHEMA, max_files=1), "export_stream_check",
+            f"{work}/accepted", f"{work}/cp", f"{work}/q",
+        )
+
+    pq.write_table(table.slice(0, half), os.path.join(src, "a.parquet"))
+    run()
+    time.sleep(0.01)
+    # Redeliveries in the second file of batches already ingested must not come back.
+    pq.write_table(table.slice(half), os.path.join(src, "b.parquet"))
+    got = sorted((tuple(r) for r in run().collect()), key=repr)
+    assert got == brute_force(path)
