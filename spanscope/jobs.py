@@ -58,18 +58,22 @@ def busiest_edge(spans: DataFrame, landscape: str, commit: str = "") -> tuple[st
 
 
 def span_timeline(spark, base, landscape=DEFAULT_TENANT, commit=""):
+    """Span count per 10 s bucket of one tenant and commit, default polling cursor, ascending."""
     return service.span_timeline(_spans(spark, base), landscape, commit=commit)
 
 
 def communication_graph(spark, base, landscape=DEFAULT_TENANT, commit=""):
+    """Merged communication graph of one tenant and commit over all times."""
     return service.communication_graph(_spans(spark, base), landscape, commit=commit)
 
 
 def communication_summary(spark, base, landscape=DEFAULT_TENANT, commit=""):
+    """Edge count, time envelope and metric ranges of one tenant's merged graph."""
     return service.communication_summary(communication_graph(spark, base, landscape, commit))
 
 
 def function_calls(spark, base, landscape=DEFAULT_TENANT, commit=""):
+    """Functions behind the tenant's busiest edge between two different objects."""
     spans = _spans(spark, base)
     edge = busiest_edge(spans, landscape, commit)
     if edge is None:
@@ -80,14 +84,17 @@ def function_calls(spark, base, landscape=DEFAULT_TENANT, commit=""):
 
 
 def timeline_json(spark, base, landscape=DEFAULT_TENANT, commit=""):
+    """The single-tenant timeline as the service's JSON array."""
     return export.timeline_json(span_timeline(spark, base, landscape, commit))
 
 
 def summary_json(spark, base, landscape=DEFAULT_TENANT, commit=""):
+    """The single-tenant graph and summary as the service's nested JSON document."""
     return export.summary_json(communication_graph(spark, base, landscape, commit))
 
 
 def function_calls_json(spark, base, landscape=DEFAULT_TENANT, commit=""):
+    """The busiest edge's function breakdown as the service's JSON array."""
     return export.function_calls_json(function_calls(spark, base, landscape, commit))
 
 
@@ -95,50 +102,62 @@ def function_calls_json(spark, base, landscape=DEFAULT_TENANT, commit=""):
 
 
 def span_timeline_all(spark, base):
+    """Span count per 10 s bucket for every tenant and commit."""
     return all_tenants.span_timeline_all(_spans(spark, base))
 
 
 def multi_resolution_timeline(spark, base):
+    """Timelines of every tenant and commit at 1 s, 10 s, 1 min and 1 h."""
     return all_tenants.multi_resolution_timeline(_spans(spark, base))
 
 
 def object_timeline(spark, base):
+    """Spans started and time spent per object and minute, per tenant and commit."""
     return all_tenants.object_timeline(_spans(spark, base))
 
 
 def span_calls_all(spark, base):
+    """Every parent-child call of the table, the input of all graph jobs."""
     return span_calls(_spans(spark, base))
 
 
 def directed_edges(spark, base):
+    """Unmerged directed call edges per tenant and child commit."""
     return all_tenants.directed_edges_all(_spans(spark, base))
 
 
 def communication_graph_all(spark, base):
+    """Merged communication graph of every tenant and commit."""
     return all_tenants.communication_graph_all(_spans(spark, base))
 
 
 def approx_distinct_functions(spark, base):
+    """Merged graph of every tenant and commit with estimated distinct function counts."""
     return all_tenants.communication_graph_all(_spans(spark, base), approx_functions=0.01)
 
 
 def communication_graph_windows(spark, base):
+    """Merged graph of every tenant and commit per one-hour window."""
     return all_tenants.communication_graph_windows(_spans(spark, base))
 
 
 def function_calls_all(spark, base):
+    """Per-function breakdown of every merged edge of every tenant and commit."""
     return all_tenants.function_calls_all(_spans(spark, base))
 
 
 def summary_flat_all(spark, base):
+    """Graph summary of every tenant and commit as flat rows."""
     return all_tenants.summary_flat_all(communication_graph_all(spark, base))
 
 
 def top_edges(spark, base):
+    """The ten busiest merged edges of every tenant and commit."""
     return all_tenants.top_edges(communication_graph_all(spark, base))
 
 
 def object_degrees(spark, base):
+    """Fan-in and fan-out of every object per tenant and commit."""
     return all_tenants.object_degrees(directed_edges(spark, base))
 
 
@@ -163,52 +182,64 @@ def export_timelines_all(spark, base, path: str | None = None):
 
 
 def landscape_overview(spark, base):
+    """One overview row per tenant: volume, traces, commits, objects, roots, time range, alias."""
     return inventory.landscape_overview(_spans(spark, base, keep=("trace_id",)), _raw(spark, base, "landscapes"))
 
 
 def commit_inventory(spark, base):
+    """Every revision per tenant with its span volume and active range."""
     return inventory.commit_inventory(_spans(spark, base))
 
 
 def entry_points(spark, base):
+    """Root spans grouped by object and function per tenant and commit."""
     return inventory.entry_points(_spans(spark, base))
 
 
 def function_hotspots(spark, base):
+    """The ten functions of each tenant with the most execution time."""
     return inventory.function_hotspots(_spans(spark, base))
 
 
 def duration_histogram(spark, base):
+    """Span durations per object in power-of-two buckets."""
     return inventory.duration_histogram(_spans(spark, base))
 
 
 def trace_summaries(spark, base):
+    """One searchable row per trace: extent, size, services, errors."""
     return inventory.trace_summaries(_spans(spark, base, keep=("trace_id", "service_name", "status_code")))
 
 
 def attribute_key_profile(spark, base):
+    """Per tenant and attribute key: presence, distinct and empty values, longest value."""
     return inventory.attribute_key_profile(_raw(spark, base))
 
 
 def unknown_tenants(spark, base):
+    """Tokens in spans or requests that the tenant registry lacks."""
     return inventory.unknown_tenants(
         _raw(spark, base), _raw(spark, base, "api_requests"), _raw(spark, base, "landscapes")
     )
 
 
 def cross_tenant_span_reuse(spark, base):
+    """Span ids stored under more than one tenant."""
     return inventory.cross_tenant_span_reuse(_raw(spark, base))
 
 
 def span_health(spark, base):
+    """Per-tenant data quality: rows, empty ids, repeats, roots, orphans."""
     return inventory.span_health(_raw(spark, base))
 
 
 def edge_error_rates(spark, base):
+    """Calls, failed calls and failure share per directed edge."""
     return health.edge_error_rates(_spans(spark, base, keep=("status_code",)))
 
 
 def service_graph(spark, base):
+    """Merged communication graph between services."""
     return health.service_graph(_spans(spark, base, keep=("service_name",)))
 
 
@@ -216,26 +247,32 @@ def service_graph(spark, base):
 
 
 def edge_latency_percentiles(spark, base):
+    """Exact p50/p90/p99 callee duration per directed edge."""
     return latency.edge_latency_percentiles(_spans(spark, base))
 
 
 def approx_edge_latency_percentiles(spark, base):
+    """Sketch-based p50/p90/p99 callee duration per directed edge."""
     return latency.approx_edge_latency_percentiles(_spans(spark, base))
 
 
 def function_latency_percentiles(spark, base):
+    """Exact p50/p95/p99 and maximum duration per tenant function."""
     return latency.function_latency_percentiles(_spans(spark, base))
 
 
 def slow_spans(spark, base):
+    """Spans at or above their function's p99 duration."""
     return latency.slow_spans(_spans(spark, base, keep=("trace_id",)))
 
 
 def heavy_hitter_functions(spark, base):
+    """Entities receiving at least 1% of their tenant's spans."""
     return latency.heavy_hitter_functions(_spans(spark, base))
 
 
 def approx_trace_timeline(spark, base):
+    """Spans and estimated distinct traces per tenant and hour."""
     return latency.approx_trace_timeline(_spans(spark, base, keep=("trace_id",)))
 
 
@@ -243,38 +280,47 @@ def approx_trace_timeline(spark, base):
 
 
 def dedupe_spans(spark, base):
+    """One row per tenant and span id: the earliest stored copy and its copy count."""
     return trees.dedupe_spans(_spans(spark, base, keep=("ingested_at",)))
 
 
 def span_depth(spark, base):
+    """Depth and chain top of every span, following parent links in the tenant."""
     return trees.span_depth(_spans(spark, base, keep=("ingested_at",)))
 
 
 def trace_tree_stats(spark, base):
+    """Shape of every trace: spans, roots, orphans, deepest nesting, extent."""
     return trees.trace_tree_stats(_spans(spark, base, keep=("ingested_at", "trace_id")))
 
 
 def self_time(spark, base):
+    """Exclusive time of every span: duration minus its direct children's."""
     return trees.self_time(_spans(spark, base, keep=("ingested_at",)))
 
 
 def critical_path(spark, base):
+    """Per trace, the chain of last-ending children from each root, with each span's share."""
     return trees.critical_path(_spans(spark, base, keep=("ingested_at", "trace_id")))
 
 
 def object_reachability(spark, base):
+    """Objects reachable through chains of calls, with the fewest hops."""
     return graphs.object_reachability(directed_edges(spark, base))
 
 
 def object_components(spark, base):
+    """Connected parts of each tenant's and commit's call graph."""
     return graphs.object_components(directed_edges(spark, base))
 
 
 def commit_graph_diff(spark, base):
+    """Directed edges added or removed between consecutive commits."""
     return graphs.commit_graph_diff(_spans(spark, base))
 
 
 def activity_sessions(spark, base):
+    """Sessions of span activity per tenant, split at gaps over five minutes."""
     return sessions.activity_sessions(_spans(spark, base))
 
 
@@ -282,18 +328,22 @@ def activity_sessions(spark, base):
 
 
 def parse_requests(spark, base):
+    """Decoded, defaulted and validated parameters of every logged request."""
     return parse_api_requests(_raw(spark, base, "api_requests"))
 
 
 def answer_timeline_requests(spark, base):
+    """The timeline answer of every valid logged timeline request."""
     return replay.answer_timeline_requests(parse_requests(spark, base), _spans(spark, base))
 
 
 def answer_communication_requests(spark, base):
+    """The merged graph answer of every valid logged graph request."""
     return replay.answer_communication_requests(parse_requests(spark, base), _spans(spark, base))
 
 
 def answer_function_requests(spark, base):
+    """The function breakdown answer of every valid logged function-detail request."""
     return replay.answer_function_requests(parse_requests(spark, base), _spans(spark, base))
 
 
@@ -305,16 +355,19 @@ def _fresh_table(spark: SparkSession) -> str:
 
 
 def normalize(spark, base):
+    """Raw span rows in the canonical span schema."""
     return normalize_spans(_raw(spark, base))
 
 
 def load_spans(spark, base, table: str | None = None):
+    """Load the raw spans into a fresh span table and read it back."""
     table = table or _fresh_table(spark)
     stored, _ = tables.load_spans(_raw(spark, base), table, "batch", fresh_path(spark, "quarantine"))
     return stored
 
 
 def delete_landscape(spark, base, landscape=DEFAULT_TENANT, table: str | None = None):
+    """Load the spans, delete one tenant, and read back what remains."""
     table = table or _fresh_table(spark)
     tables.load_spans(_raw(spark, base), table)
     tables.delete_landscape(spark, table, landscape)
@@ -343,6 +396,7 @@ def process_deletion_requests(spark, base, table: str | None = None):
 
 
 def compact_span_table(spark, base, table: str | None = None):
+    """Load the spans, compact the table's files, and read it back."""
     table = table or _fresh_table(spark)
     tables.load_spans(_raw(spark, base), table)
     return canonical(tables.compact_span_table(spark, table))
@@ -375,6 +429,7 @@ def stream_ingest_spans(spark, base, table: str | None = None):
 
 
 def stream_ingest_export_batches(spark, base, table: str | None = None):
+    """Export batches streamed into a fresh span table, once per batch id."""
     table = table or _fresh_table(spark)
     root = fresh_path(spark, "stream-export")
     stream = file_stream(spark, f"{base.rstrip('/')}/export_batches.parquet*", EXPORT_BATCH_SCHEMA)
@@ -384,6 +439,7 @@ def stream_ingest_export_batches(spark, base, table: str | None = None):
 
 
 def stream_span_timeline(spark, base):
+    """Timeline of every tenant and commit kept current from the span stream."""
     root = fresh_path(spark, "stream-timeline")
     return sj.run_changelog(
         sj.span_timeline_query(_span_stream(spark, base)), f"{root}/changes", f"{root}/checkpoint",
@@ -392,6 +448,7 @@ def stream_span_timeline(spark, base):
 
 
 def stream_span_timeline_watermarked(spark, base):
+    """Timeline from the span stream with an event-time watermark bounding state."""
     root = fresh_path(spark, "stream-timeline-wm")
     return sj.run_changelog(
         sj.span_timeline_watermarked_query(_span_stream(spark, base)), f"{root}/changes", f"{root}/checkpoint",
@@ -410,6 +467,7 @@ def stream_activity_sessions(spark, base):
 
 
 def late_spans(spark, base):
+    """Rows stored more than ten minutes after their span ended, from the span stream."""
     root = fresh_path(spark, "late-spans")
     run_until_drained(
         sj.late_spans_query(_span_stream(spark, base)).writeStream.format("parquet")
@@ -419,6 +477,7 @@ def late_spans(spark, base):
 
 
 def ingest_lag(spark, base):
+    """Rows, late rows and worst lag per tenant and arrival hour, from the span stream."""
     root = fresh_path(spark, "ingest-lag")
     return sj.run_changelog(
         sj.ingest_lag_query(_span_stream(spark, base)), f"{root}/changes", f"{root}/checkpoint",
@@ -427,6 +486,7 @@ def ingest_lag(spark, base):
 
 
 def stream_dedupe_spans(spark, base):
+    """First arrival of each tenant and span id, from the span stream."""
     root = fresh_path(spark, "stream-dedupe")
     return sj.run_changelog(
         sj.dedupe_spans_query(_span_stream(spark, base)), f"{root}/changes", f"{root}/checkpoint",
@@ -441,12 +501,15 @@ def _call_rollups(spark, base) -> str:
 
 
 def stream_communication_graph(spark, base):
+    """Merged graph of every tenant and commit kept current from the span stream."""
     return sg.graph_from_rollups(spark, _call_rollups(spark, base))
 
 
 def stream_function_calls(spark, base):
+    """Per-function breakdown of every merged edge kept current from the span stream."""
     return sg.function_calls_from_rollups(spark, _call_rollups(spark, base))
 
 
 def stream_edge_window_counts(spark, base):
+    """Calls per directed edge and one-minute window, from the span stream."""
     return sg.edge_window_counts_from_rollups(spark, _call_rollups(spark, base))
