@@ -70,14 +70,14 @@ def exact_percentiles(
         *keys, "distinct_values", F.explode(qs).alias("qq"), F.col(count_col)
     ).select(
         *keys, "distinct_values", F.col("qq.q").alias("q"), _rank_for(F.col(count_col), F.col("qq.f")).alias("k")
-    ).checkpoint()
+    )
 
     small = targets.where(F.col("distinct_values") <= direct_limit).drop("distinct_values")
     direct = _pick(small.join(counts, keys, "inner"), keys, "v", "c").select(*keys, "q", F.col("v").alias("value"))
 
-    large = targets.where(F.col("distinct_values") > direct_limit).drop("distinct_values")
     picked = direct
-    if not large.isEmpty():
+    if not totals.where(F.col("distinct_values") > direct_limit).isEmpty():
+        large = targets.where(F.col("distinct_values") > direct_limit).drop("distinct_values").checkpoint()
         picked = direct.unionByName(_radix_select(counts, large, keys))
 
     wide = picked.groupBy(*keys).pivot("q", list(quantiles)).agg(F.first("value"))
