@@ -8,7 +8,7 @@ PySpark program (``PYSPARK_SUBMIT_ARGS``, ``spark-defaults.conf``).
 
 ``INPUT_FOLDER`` holds the input tables as Parquet (``trace_spans``,
 ``export_batches``, ``api_requests``, ``landscapes``); the result is written
-to ``OUTPUT_PATH`` in the given format, replacing what is there.
+to ``OUTPUT_PATH`` in the given format; the path must not exist yet.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"spanscope-{args.job}").getOrCreate()
     result = known[args.job](spark, args.input_folder)
-    result.write.mode("overwrite").format(args.format).save(args.output_path)
+    result.write.mode("errorifexists").format(args.format).save(args.output_path)
     return 0
 
 

@@ -144,12 +144,12 @@ def ingest_export_batches(
 
     Accepted spans (with their ``batch_id``) are computed once and reused for
     the table write and the returned rows; rejected payloads and spans are
-    written to ``quarantine_path`` with their reason when it is given.
+    appended to ``quarantine_path`` with their reason when it is given.
     """
     from spanscope.sources import tables
 
     accepted, rejected = parse_export_batches(batches)
     tables.write_spans(to_stored_spans(accepted), table, ingest_id)
     if quarantine_path is not None:
-        rejected.write.mode("overwrite").parquet(quarantine_path)
+        rejected.withColumn("ingest_id", F.lit(ingest_id)).write.mode("append").parquet(quarantine_path)
     return accepted

@@ -1,20 +1,23 @@
 """Stream sources, exactly-once changelog sinks and helpers shared by the streaming jobs.
 
 Aggregating streams run in update mode: each micro-batch emits only the keys
-whose value changed, with the value as held in checkpointed state. A
-changelog sink stores each micro-batch's rows under its batch id with an
-overwriting write, so a replayed micro-batch replaces its earlier output
-instead of adding to it; the current result is the newest row per key.
+whose value changed, with the value as held in checkpointed state. Sinks
+write each attempt at a micro-batch to a new folder
+``micro_batch=<id>/attempt=<unique>`` and never delete anything; a failed
+attempt leaves no data files, and readers keep exactly one attempt per
+micro-batch, so a micro-batch replayed after a failure is counted once. The
+current result of a changelog is the newest row per key.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from spanscope.schema import RAW_SPAN_SCHEMA
 
@@ -36,11 +39,26 @@ def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one attempt at micro-batch ``batch_id`` into a new folder under ``path``."""
+    df.write.mode("errorifexists").parquet(f"{path}/micro_batch={batch_id}/attempt=a{uuid.uuid4().hex}")
+
+
+def read_attempts(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Rows written by :func:`write_attempt`, one attempt per micro-batch (the smallest attempt id)."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(_with_batch(schema))
+    log = reader.parquet(path)
+    chosen = log.groupBy("micro_batch").agg(F.min("attempt").alias("attempt"))
+    return log.join(chosen, ["micro_batch", "attempt"], "left_semi").drop("attempt")
+
+
 def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch's rows to ``path/micro_batch=<id>``."""
+    """A ``foreachBatch`` function storing each micro-batch's rows with :func:`write_attempt`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/micro_batch={batch_id}")
+        write_attempt(batch, path, batch_id)
 
     return write
 
@@ -52,11 +70,13 @@ def latest_per_key(spark: SparkSession, path: str, schema: StructType, keys: Seq
     collects its history in one task.
     """
     keys = list(keys)
-    log = spark.read.schema(_with_batch(schema)).parquet(path)
+    log = read_attempts(spark, path, schema)
     values = [c for c in schema.fieldNames() if c not in keys]
     newest = F.max_by(F.struct(*values), F.col("micro_batch")).alias("row")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
 
 
 def _with_batch(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField("micro_batch", LongType())])
+    return StructType(
+        schema.fields + [StructField("micro_batch", LongType()), StructField("attempt", StringType())]
+    )

@@ -9,8 +9,8 @@ the join state cannot be bounded by a watermark; it holds every span once
 
 Each micro-batch's new calls are rolled up into additive partial aggregates
 (counts, sums, minima, maxima per edge and function) stored under the
-micro-batch id with an overwriting write, so a replayed micro-batch replaces
-its partials. The current graph re-aggregates the partials, which are small
+micro-batch id; readers keep one attempt per micro-batch, so a replayed
+micro-batch is counted once. The current graph re-aggregates the partials, which are small
 next to the spans; distinct function counts stay exact because the function
 name is part of the partial key.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spanscope.functions import span_end, time_bucket
 from spanscope.operators.edges import GRAPH_COLUMNS, merge_directions
 from spanscope.sources.spans import normalize_spans
-from spanscope.streaming.common import run_until_drained
+from spanscope.streaming.common import read_attempts, run_until_drained, write_attempt
 
 SCOPE = ["landscape", "commit_hash"]
 EDGE = [*SCOPE, "source_id", "target_id"]
@@ -58,24 +58,29 @@ def _rollups(calls: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_call_rollups(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Maintain the partial call rollups under ``out`` from a raw span stream."""
+def rollup_writer(out: str):
+    """A ``foreachBatch`` function storing one micro-batch's call rollups under ``out``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for name, df in _rollups(batch).items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}/micro_batch={batch_id}")
+            write_attempt(df, f"{out}/{name}", batch_id)
         batch.unpersist()
 
+    return write
+
+
+def run_call_rollups(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Maintain the partial call rollups under ``out`` from a raw span stream."""
     run_until_drained(
-        call_stream(stream).writeStream.outputMode("append").foreachBatch(write).option(
+        call_stream(stream).writeStream.outputMode("append").foreachBatch(rollup_writer(out)).option(
             "checkpointLocation", checkpoint
         )
     )
 
 
 def _read(spark: SparkSession, out: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/{name}")
+    return read_attempts(spark, f"{out}/{name}").drop("micro_batch")
 
 
 def graph_from_rollups(spark: SparkSession, out: str) -> DataFrame:

@@ -24,7 +24,13 @@ from spanscope.sources import tables
 from spanscope.sources.export_batches import SPAN_COLUMNS, parse_export_batches, to_stored_spans
 from spanscope.plans.sessions import activity_buckets
 from spanscope.sources.spans import normalize_spans
-from spanscope.streaming.common import changelog_sink, latest_per_key, run_until_drained
+from spanscope.streaming.common import (
+    changelog_sink,
+    latest_per_key,
+    read_attempts,
+    run_until_drained,
+    write_attempt,
+)
 
 LATE_AFTER_US = 600_000_000  # ten minutes, in microseconds
 
@@ -37,7 +43,7 @@ def _ingest_batch(table: str, quarantine_path: str, name: str):
         batch = batch.persist()
         good, bad = tables.split_quarantine(batch)
         tables.write_spans(good, table, f"{name}_{batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/micro_batch={batch_id}")
+        write_attempt(bad, quarantine_path, batch_id)
         batch.unpersist()
 
     return write
@@ -68,9 +74,9 @@ def _export_batch(table: str, out: str, quarantine_path: str, name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = parse_export_batches(batch)
         accepted = accepted.persist()
-        accepted.write.mode("overwrite").parquet(f"{out}/micro_batch={batch_id}")
+        write_attempt(accepted, out, batch_id)
         tables.write_spans(to_stored_spans(accepted), table, f"{name}_{batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/micro_batch={batch_id}")
+        write_attempt(rejected, quarantine_path, batch_id)
         accepted.unpersist()
 
     return write
@@ -100,7 +106,7 @@ def run_stream_ingest_export_batches(
         + [StructField("start_ns", LongType()), StructField("duration_ns", LongType()),
            StructField("commit_hash", StringType())]
     )
-    return stream.sparkSession.read.schema(schema).parquet(out).select(*SPAN_COLUMNS)
+    return read_attempts(stream.sparkSession, out, schema).select(*SPAN_COLUMNS)
 
 
 # --- timelines --------------------------------------------------------------

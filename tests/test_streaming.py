@@ -131,3 +131,15 @@ def test_ingest_lag_counts_every_row_in_any_order(spark, chunk_dir, data_dir):
     )
     want = rows_of_sql(duck(os.path.join(data_dir, "sf0.01")), reference_sql("ingest_lag"))
     assert rows_of_spark(got) == want
+
+
+def test_replayed_rollup_batch_counts_once(spark, hand_spans):
+    from spanscope.operators.calls import span_calls
+
+    work = tempfile.mkdtemp(prefix="spanscope-rb-")
+    write = sg.rollup_writer(f"{work}/r")
+    calls = span_calls(hand_spans)
+    write(calls, 0)
+    write(calls, 0)  # the same micro-batch again, as after a failure before its commit
+    got = sg.graph_from_rollups(spark, f"{work}/r")
+    assert rows_of_spark(got) == rows_of_spark(all_tenants.communication_graph_all(hand_spans))
