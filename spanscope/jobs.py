@@ -510,6 +510,11 @@ def stream_function_calls(spark, base):
     return sg.function_calls_from_rollups(spark, _call_rollups(spark, base))
 
 
+def stream_communication_graph_windows(spark, base):
+    """Merged graph of every tenant and commit per hour, kept current from the span stream."""
+    return sg.graph_windows_from_rollups(spark, _call_rollups(spark, base))
+
+
 def stream_edge_window_counts(spark, base):
     """Calls per directed edge and one-minute window, from the span stream."""
     return sg.edge_window_counts_from_rollups(spark, _call_rollups(spark, base))

@@ -28,6 +28,7 @@ from spanscope.streaming.common import read_attempts, run_until_drained, write_a
 SCOPE = ["landscape", "commit_hash"]
 EDGE = [*SCOPE, "source_id", "target_id"]
 MINUTE_NS = 6 * 10**10
+HOUR_NS = 36 * 10**11
 
 
 def call_stream(stream: DataFrame) -> DataFrame:
@@ -52,6 +53,12 @@ def _rollups(calls: DataFrame) -> dict[str, DataFrame]:
         "callee_functions": calls.groupBy(*EDGE, "entity_id", "func_name").agg(
             F.count(F.lit(1)).alias("n"), F.sum("duration_ns").alias("t"),
         ),
+        "edge_hour_functions": calls.groupBy(
+            *EDGE, time_bucket("start_ns", HOUR_NS).alias("window_start_ns"), "func_name"
+        ).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("duration_ns").alias("t"),
+            F.min("start_ns").alias("lo"), F.max(span_end()).alias("hi"),
+        ),
         "edge_minutes": calls.groupBy(
             *EDGE, time_bucket("start_ns", MINUTE_NS).alias("window_start_ns")
         ).agg(F.count(F.lit(1)).alias("n"), F.sum("duration_ns").alias("t")),
@@ -127,3 +134,16 @@ def edge_window_counts_from_rollups(spark: SparkSession, out: str) -> DataFrame:
     return _read(spark, out, "edge_minutes").groupBy(*EDGE, "window_start_ns").agg(
         F.sum("n").alias("call_count"), F.sum("t").alias("execution_time")
     )
+
+
+def graph_windows_from_rollups(spark: SparkSession, out: str) -> DataFrame:
+    """The merged graph of every tenant and commit per one-hour window of the child's start."""
+    keys = [*SCOPE, "window_start_ns"]
+    per_fn = _read(spark, out, "edge_hour_functions").groupBy(*keys, "source_id", "target_id", "func_name").agg(
+        F.sum("n").alias("n"), F.sum("t").alias("t"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
+    edges = per_fn.groupBy(*keys, "source_id", "target_id").agg(
+        F.sum("n").alias("request_count"), F.count(F.lit(1)).alias("function_count"),
+        F.sum("t").alias("execution_time"), F.min("lo").alias("from_ns"), F.max("hi").alias("to_ns"),
+    )
+    return merge_directions(edges, keys).select(*keys, *GRAPH_COLUMNS)
