@@ -251,6 +251,11 @@ def edge_latency_percentiles(spark, base):
     return latency.edge_latency_percentiles(_spans(spark, base))
 
 
+def commit_latency_shift(spark, base):
+    """Change of each edge's median and p99 callee duration between consecutive commits."""
+    return latency.commit_latency_shift(_spans(spark, base))
+
+
 def approx_edge_latency_percentiles(spark, base):
     """Sketch-based p50/p90/p99 callee duration per directed edge."""
     return latency.approx_edge_latency_percentiles(_spans(spark, base))

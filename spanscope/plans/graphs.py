@@ -87,6 +87,17 @@ def object_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def commit_pairs(spans: DataFrame) -> DataFrame:
+    """Each non-empty commit of a tenant with the next one, ordered by earliest span start (ties by text)."""
+    firsts = spans.where(F.col("commit_hash") != "").groupBy("landscape", "commit_hash").agg(
+        F.min("start_ns").alias("first_ns")
+    )
+    w = Window.partitionBy("landscape").orderBy("first_ns", "commit_hash")
+    return firsts.withColumn("to_commit", F.lead("commit_hash").over(w)).where(
+        F.col("to_commit").isNotNull()
+    ).select("landscape", F.col("commit_hash").alias("from_commit"), "to_commit")
+
+
 def commit_graph_diff(spans: DataFrame) -> DataFrame:
     """Directed edges added or removed between each commit of a tenant and the next.
 
@@ -96,13 +107,7 @@ def commit_graph_diff(spans: DataFrame) -> DataFrame:
     full outer join of their edge sets keeps the edges present on one side
     only.
     """
-    firsts = spans.where(F.col("commit_hash") != "").groupBy("landscape", "commit_hash").agg(
-        F.min("start_ns").alias("first_ns")
-    )
-    w = Window.partitionBy("landscape").orderBy("first_ns", "commit_hash")
-    pairs = firsts.withColumn("to_commit", F.lead("commit_hash").over(w)).where(
-        F.col("to_commit").isNotNull()
-    ).select("landscape", F.col("commit_hash").alias("from_commit"), "to_commit")
+    pairs = commit_pairs(spans)
     edges = _pairs(span_calls(spans).where(F.col("commit_hash") != ""))
     old = pairs.join(
         edges.withColumnRenamed("commit_hash", "from_commit"), ["landscape", "from_commit"]

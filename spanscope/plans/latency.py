@@ -92,3 +92,33 @@ def approx_trace_timeline(spans: DataFrame, bucket_ns: int = HOUR_NS, rsd: float
         F.count(F.lit(1)).alias("span_count"),
         F.approx_count_distinct("trace_id", rsd).alias("trace_estimate"),
     )
+
+
+def commit_latency_shift(spans: DataFrame) -> DataFrame:
+    """How each directed edge's exact median and p99 callee duration change from a commit to the next.
+
+    Commits of a tenant are ordered as in the commit graph diff; an edge is
+    reported when it has calls under both commits of a pair. Shifts are the
+    later commit's value minus the earlier one's.
+    """
+    from spanscope.plans.graphs import commit_pairs
+
+    calls = span_calls(spans).where(F.col("commit_hash") != "")
+    pct = exact_percentiles(calls, EDGE_KEYS, "duration_ns", {"p50_ns": 0.5, "p99_ns": 0.99}, "call_count")
+    before = pct.select(
+        "landscape", F.col("commit_hash").alias("from_commit"), "source_id", "target_id",
+        F.col("call_count").alias("from_calls"), F.col("p50_ns").alias("from_p50_ns"), F.col("p99_ns").alias("from_p99_ns"),
+    )
+    after = pct.select(
+        "landscape", F.col("commit_hash").alias("to_commit"), "source_id", "target_id",
+        F.col("call_count").alias("to_calls"), F.col("p50_ns").alias("to_p50_ns"), F.col("p99_ns").alias("to_p99_ns"),
+    )
+    joined = commit_pairs(spans).join(before, ["landscape", "from_commit"]).join(
+        after, ["landscape", "to_commit", "source_id", "target_id"]
+    )
+    return joined.select(
+        "landscape", "from_commit", "to_commit", "source_id", "target_id",
+        "from_calls", "to_calls", "from_p50_ns", "to_p50_ns", "from_p99_ns", "to_p99_ns",
+        (F.col("to_p50_ns") - F.col("from_p50_ns")).alias("p50_shift_ns"),
+        (F.col("to_p99_ns") - F.col("from_p99_ns")).alias("p99_shift_ns"),
+    )
