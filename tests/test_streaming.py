@@ -143,3 +143,23 @@ def test_replayed_rollup_batch_counts_once(spark, hand_spans):
     write(calls, 0)  # the same micro-batch again, as after a failure before its commit
     got = sg.graph_from_rollups(spark, f"{work}/r")
     assert rows_of_spark(got) == rows_of_spark(all_tenants.communication_graph_all(hand_spans))
+
+
+def test_timeline_emits_only_changed_buckets(spark, chunk_dir):
+    from pyspark.sql import functions as F
+
+    from spanscope.streaming.common import read_attempts
+
+    src = feed(chunk_dir, 2)
+    work = tempfile.mkdtemp(prefix="spanscope-upd-")
+    sj.run_changelog(
+        sj.span_timeline_query(file_stream(spark, src, max_files=1)),
+        f"{work}/changes", f"{work}/cp", sj.TIMELINE_SCHEMA, ["landscape", "commit_hash", "epoch_ns"],
+    )
+    log = read_attempts(spark, f"{work}/changes", sj.TIMELINE_SCHEMA)
+    for batch, path in enumerate(chunk_dir[:2]):
+        emitted = {tuple(r) for r in log.where(F.col("micro_batch") == batch).select(
+            "landscape", "commit_hash", "epoch_ns").collect()}
+        touched = {tuple(r) for r in all_tenants.span_timeline_all(whole(spark, [path])).select(
+            "landscape", "commit_hash", "epoch_ns").collect()}
+        assert emitted == touched
