@@ -94,3 +94,8 @@ def test_summary_of_empty_graph(hand_spans):
 def test_invalid_arguments(hand_spans, call):
     with pytest.raises(ValueError):
         call(hand_spans)
+
+
+def test_cursor_end_past_long_range_keeps_only_older_spans(hand_spans):
+    rows = service.span_timeline(hand_spans, "L1", bucket_ns=50, newest_ns=2**63 - 1, oldest_ns=150).collect()
+    assert [(r.epoch_ns, r.span_count) for r in rows] == [(100, 5)]
