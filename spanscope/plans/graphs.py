@@ -22,7 +22,8 @@ def object_reachability(edges: DataFrame) -> DataFrame:
     only pairs not reached before, so the first time a pair appears is its
     shortest distance. Rounds are equi-joins on (tenant, commit, object);
     the loop ends when a round finds nothing new, after at most the longest
-    shortest path. Each round's result is checkpointed to cut lineage.
+    shortest path. Each round's new pairs are checkpointed, so the lineage of
+    the growing result is a union of short, materialized pieces.
     """
     spark = edges.sparkSession
     scratch_root(spark)
@@ -43,7 +44,7 @@ def object_reachability(edges: DataFrame) -> DataFrame:
         )
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        reached = reached.unionByName(nxt)
         frontier = nxt
     return reached.select(*SCOPE, "source_id", "target_id", F.col("hops").cast("int").alias("hops"))
 
