@@ -2,15 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spanscope.llm import language, toxicity
 from spanscope.llm.jaccard_join import jaccard_components
+from spanscope.llm.token_files import checksum, read_token_files, write_token_files
+from spanscope.session import fresh_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """One third of the documents, by checksum of their id: models never learn from these."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 90 % equal three-word shingles."""
     return jaccard_components(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by models learned from the documents not held out."""
+    docs = _table(spark, folder, "documents")
+    found = language.identify(docs, language.train(docs.where(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "bits", "accepted")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model learned from the labelled documents not held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    found = toxicity.score(docs, toxicity.train(docs, labels.where(~_held_out())))
+    rejected = (F.col("score") >= toxicity.REJECTED).cast("int").alias("predicted")
+    return found.select("doc_id", _held_out().alias("held_out"), "score", rejected, "offending")
+
+
+def write_and_read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the corpus's token files, as read back from them."""
+    target = fresh_path(spark, "tokens")
+    manifest = write_token_files(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), target)
+
+    def digest(batches):
+        for batch in batches:
+            ids = batch.column("ids").to_pylist()
+            lengths, sums = [len(x) // 4 for x in ids], [checksum(x) for x in ids]
+            columns = [batch.column("doc_id"), batch.column("start"), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return read_token_files(manifest, target).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")

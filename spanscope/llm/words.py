@@ -118,3 +118,34 @@ def shingle_sets(texts: Texts, size: int) -> Iterator[np.ndarray]:
             yield np.unique(whole[first : end - size + 1])
         else:
             yield np.unique(shingle_hashes(words[first:end], size))
+
+
+def word_ends(texts: Texts, starts: np.ndarray, is_space: np.ndarray) -> np.ndarray:
+    """The byte position after each word."""
+    if not len(starts):
+        return starts
+    breaks = np.union1d(np.flatnonzero(is_space[texts.data]), texts.offsets)
+    return breaks[np.searchsorted(breaks, starts, side="right")]
+
+
+#: Bytes between words where only letters matter: all of ASCII but letters.
+NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+LETTER_VALUES = np.where(NO_LETTER, np.uint64(0), _BYTE)
+
+
+def letter_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_hashes``, for runs of letters (any byte outside ASCII counts as part of one)."""
+    starts = word_starts(texts, NO_LETTER)
+    return starts, span_hashes(texts.data, starts, LETTER_VALUES), np.searchsorted(starts, texts.offsets)
+
+
+def word_beginnings(texts: Texts, starts: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For 1 to ``most`` bytes: a hash of the first bytes of each word, and which words have that many."""
+    data = np.append(texts.data, np.zeros(most, dtype=np.uint8))
+    total, long_enough = np.zeros(len(starts), dtype=np.uint64), np.ones(len(starts), dtype=bool)
+    last = texts.offsets[np.searchsorted(texts.offsets, starts, side="right")] if len(starts) else starts
+    for k in range(most):
+        values = LETTER_VALUES[data[starts + k]]
+        long_enough = long_enough & (values > 0) & (starts + k < last)
+        total = total + values * _POWER[k]
+        yield k + 1, mix(total + np.uint64(k + 1)), long_enough
