@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscope.llm import language, toxicity
+from spanscope.llm.decontamination import find_benchmark_items
 from spanscope.llm.jaccard_join import jaccard_components
+from spanscope.llm.packing import pack_documents
 from spanscope.llm.token_files import checksum, read_token_files, write_token_files
+from spanscope.llm.warc import read_warc, write_warc
 from spanscope.session import fresh_path
 
 
@@ -18,6 +21,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A definition in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _held_out() -> Column:
     """One third of the documents, by checksum of their id: models never learn from these."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
@@ -46,7 +54,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def write_and_read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in the corpus's token files, as read back from them."""
     target = fresh_path(spark, "tokens")
-    manifest = write_token_files(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), target)
+    manifest = write_token_files(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), target)
 
     def digest(batches):
         for batch in batches:
@@ -56,3 +64,19 @@ def write_and_read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return read_token_files(manifest, target).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of benchmark items in the documents, with up to 5 % of their characters edited."""
+    return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back from them."""
+    manifest = write_warc(_table(spark, folder, "pages"), fresh_path(spark, "warc"))
+    return read_warc(manifest).drop("url", "payload")
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document, or piece of a long one, in sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
