@@ -1,9 +1,8 @@
 """Exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Documents with equal shingle sets count as one set. Two similar sets share a
-shingle among the rarest few of each, so sets meet in groups by those
-shingles; one representative group stands for all lists of a family of near
-copies. Within a group the join uses the relations between sets: index lists
+Documents with equal shingle sets count as one set. Two similar sets share
+some of the rarest shingles of each, so sets meet in groups by those shingles;
+one group stands for all lists of a family of near copies. Within a group the join uses the relations between sets: index lists
 are ordered by set size and read only within the sizes that can match, and the
 answer for a set that is similar to an answered one is derived from that
 answer instead of the index wherever the difference of the two sets proves
@@ -67,6 +66,15 @@ def needed_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def needed_probes(size: int, percent: int) -> int:
+    """How many of the rarest shingles two similar sets of at least ``size`` surely share.
+
+    Each set probes with as many more shingles as this asks for. Asking for
+    several keeps out texts that share a phrase by chance.
+    """
+    return max(1, (size - needed_overlap(size, percent)) // 2)
+
+
 def _described(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """Set size, digest and rarest shingles of each document."""
     frequencies = docs.sparkSession.sparkContext.broadcast(frequencies)
@@ -74,15 +82,17 @@ def _described(docs: DataFrame, words: int, percent: int, frequencies: np.ndarra
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = frequencies.value
         for part, texts in slices(batches):
-            sizes, digests, rarest, centrality = [], [], [], []
+            sizes, digests, rarest, centrality, needed = [], [], [], [], []
             for own in shingle_sets(texts, words):
                 common = counts[_in_bucket(own)]
-                probes = len(own) - needed_overlap(len(own), percent) + 1 if percent * (len(own) + 1) <= 100 * len(own) else 0
+                smallest = needed_overlap(len(own), percent)
+                probes = len(own) - smallest + needed_probes(len(own), percent) if percent * (len(own) + 1) <= 100 * len(own) else 0
                 first = np.lexsort((own, common))[:probes]
                 sizes.append(len(own))
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 rarest.append(own[first].view(np.int64))
                 centrality.append(int(common[first].mean()) if probes else 0)
+                needed.append(needed_probes(smallest, percent))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": part.column("doc_id"),
@@ -90,10 +100,24 @@ def _described(docs: DataFrame, words: int, percent: int, frequencies: np.ndarra
                     "digest": pa.array(digests, pa.binary()),
                     "rarest": pa.array(rarest, pa.list_(pa.int64())),
                     "centrality": pa.array(centrality, pa.int64()),
+                    "needed": pa.array(needed, pa.int64()),
                 }
             )
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, rarest array<long>, centrality long")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, rarest array<long>, centrality long, needed long")
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """The sets that share as many of their rarest shingles with others as a similar set would.
+
+    The second look counts only what the sets left by the first one share.
+    """
+    for _ in range(2):
+        probes = sets.select("doc_id", "needed", F.explode("rarest").alias("shingle"))
+        lists = probes.groupBy("shingle").count().where("count > 1")
+        shared = probes.join(lists, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"), F.max("needed").alias("needed"))
+        sets = stored(sets.join(shared.where("shared >= needed"), "doc_id", "left_semi"), "candidate-sets")
+    return sets
 
 
 def _groups(sets: DataFrame) -> DataFrame:
@@ -236,6 +260,6 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, group
     sets = stored(_described(docs, words, percent, shingle_frequencies(docs, words)), "shingle-sets")
     firsts = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), "distinct-sets")
     distinct = sets.join(firsts, (sets.digest == firsts.digest) & (sets.doc_id == firsts["first"]), "left_semi")
-    components = connected_components(_links(_groups(distinct), docs, words, percent, group_shingles))
+    components = connected_components(_links(_groups(_candidates(distinct)), docs, words, percent, group_shingles))
     named = firsts.join(components, firsts["first"] == components.node, "left").select("digest", F.coalesce("component", "first").alias("component"))
     return sets.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
