@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscope.llm import language, toxicity
+from spanscope.llm import language, licences, toxicity
 from spanscope.llm.decontamination import find_benchmark_items
 from spanscope.llm.jaccard_join import jaccard_components
 from spanscope.llm.packing import pack_documents
+from spanscope.llm.passages import remove_repeated_passages
 from spanscope.llm.token_files import checksum, read_token_files, write_token_files
 from spanscope.llm.warc import read_warc, write_warc
 from spanscope.session import fresh_path
@@ -80,3 +81,14 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document, or piece of a long one, in sequences of 2,048 tokens."""
     return pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages that an earlier document has."""
+    return remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def find_licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, with the licence family of each."""
+    docs = _table(spark, folder, "documents")
+    return licences.find_licences(docs, *licences.train(docs))
