@@ -367,7 +367,7 @@ def normalize(spark, base):
 def load_spans(spark, base, table: str | None = None):
     """Load the raw spans into a fresh span table and read it back."""
     table = table or _fresh_table(spark)
-    stored, _ = tables.load_spans(_raw(spark, base), table, "batch", fresh_path(spark, "quarantine"))
+    stored, _ = tables.load_spans(_raw(spark, base), table, quarantine_path=fresh_path(spark, "quarantine"))
     return stored
 
 

@@ -45,28 +45,6 @@ def calls_between(calls: DataFrame, edges: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
-def edge_breakdown(calls: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Function totals for every edge row of ``edges`` (see :func:`calls_between`)."""
-    keys = list(keys)
-    between = calls_between(calls, edges, keys)
-    grouped = between.groupBy(
-        *keys, "edge_source", "edge_target", "entity_id", "target_id", "func_name"
-    ).agg(
-        F.count(F.lit(1)).alias("call_count"),
-        F.sum("duration_ns").alias("execution_time"),
-    )
-    return grouped.select(
-        *keys,
-        "edge_source",
-        "edge_target",
-        F.col("entity_id").alias("id"),
-        F.col("func_name").alias("name"),
-        call_direction(F.col("edge_target")).alias("is_forward"),
-        "call_count",
-        "execution_time",
-    )
-
-
 def call_rollup(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Calls reduced to one row per (keys, source, target, callee entity, function name).
 
@@ -101,8 +79,7 @@ def edges_from_rollup(rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
 def rollup_breakdown(rollup: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per-function breakdown of every edge row of ``edges`` from a call rollup.
 
-    Same result as :func:`edge_breakdown` over the raw calls; the rollup
-    rows stand for many calls each, so far fewer rows meet the edges.
+    The rollup's rows stand for many calls each, so few rows meet the edges.
     """
     keys = list(keys)
     between = calls_between(rollup, edges, keys)

@@ -70,7 +70,7 @@ def filter_time_closed(spans: DataFrame, from_ns: int = 0, to_ns: int | None = N
 def unseen_condition(newest_ns, oldest_ns, bucket_ns) -> F.Column:
     """Spans outside the range ``[oldest, newest + bucket)`` a polling caller already holds."""
     def lit(v):
-        return v if isinstance(v, F.Column) else F.lit(v)
+        return v if isinstance(v, F.Column) else F.lit(v).cast("long")
 
     start = F.col("start_ns")
     return (start >= lit(newest_ns) + lit(bucket_ns)) | (start < lit(oldest_ns))

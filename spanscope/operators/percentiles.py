@@ -1,21 +1,11 @@
 """Exact nearest-rank percentiles that stay distributed for any group size.
 
 The q-percentile of n values sorted ascending v1..vn is v_k with
-k = max(1, ceil(q*n)). Spark's exact ``percentile`` keeps every distinct
-value of a group in one aggregation buffer, so one hot group (say a function
-called a third of all times) would land in a single task.
-
-Here values are first reduced to (group, value, multiplicity). Groups with
-at most 65,536 distinct values are ranked directly: a running sum over their
-sorted distinct values in a window, so no window partition exceeds that
-size. Larger groups go through a radix selection over the 64-bit values, 16
-bits per level: each level counts values per 16-bit digit under the prefix
-chosen so far and picks the digit where the running count reaches k. Each
-window then holds at most 65,536 digit rows per (group, quantile), whatever
-the data volume, and every count is an ordinary map-side-combined
-aggregation. Intermediate results are checkpointed to the shared checkpoint
-folder, which cuts the lineage between levels and keeps a lost executor from
-replaying them.
+k = max(1, ceil(q*n)). Values are first reduced to (group, value,
+multiplicity) and sorted into ranges by group and value, so that a large group
+spreads over several ranges. A running count within each range, plus the
+counts of the group's ranges before it, gives every value's rank; all
+percentiles of a group are read from the same ranks.
 """
 
 from __future__ import annotations
@@ -27,22 +17,11 @@ from pyspark.sql import functions as F
 
 from spanscope.session import scratch_root
 
-_DIGIT_BITS = 16
-_WINDOW_LIMIT = 1 << _DIGIT_BITS
-_SHIFTS = [48, 32, 16, 0]
-
 
-def _rank_for(n_col: F.Column, frac_text: F.Column) -> F.Column:
+def _rank_for(n_col: F.Column, fraction: float) -> F.Column:
     """``max(1, ceil(q*n))`` in exact decimal arithmetic (0.9 * 10 is 9, not 9.000000000000002)."""
-    qd = frac_text.cast("decimal(20,10)")
-    return F.greatest(F.lit(1).cast("long"), F.ceil(n_col.cast("decimal(20,0)") * qd).cast("long"))
-
-
-def _pick(cand: DataFrame, keys: list[str], order: str, weight: str) -> DataFrame:
-    """Rows of ``cand`` where the running weight in ``order`` first reaches each target rank ``k``."""
-    w = Window.partitionBy(*keys, "q").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = cand.withColumn("cum", F.sum(weight).over(w))
-    return cand.where((F.col("cum") - F.col(weight) < F.col("k")) & (F.col("k") <= F.col("cum")))
+    share = F.lit(str(fraction)).cast("decimal(20,10)")
+    return F.greatest(F.lit(1).cast("long"), F.ceil(n_col.cast("decimal(20,0)") * share).cast("long"))
 
 
 def exact_percentiles(
@@ -51,57 +30,29 @@ def exact_percentiles(
     value_col: str,
     quantiles: Mapping[str, float],
     count_col: str = "n",
-    direct_limit: int = _WINDOW_LIMIT,
+    max_col: str | None = None,
 ) -> DataFrame:
     """One row per group of ``keys``: the group's size and its nearest-rank percentiles.
 
     ``quantiles`` maps output column names to fractions in (0, 1]. Repeated
-    values count as often as they occur. Groups with more than
-    ``direct_limit`` distinct values use the radix selection.
+    values count as often as they occur. ``max_col`` names a column for the
+    largest value, if wanted.
     """
     keys = list(keys)
     scratch_root(values.sparkSession)
-    counts = (
-        values.groupBy(*keys, F.col(value_col).alias("v")).agg(F.count(F.lit(1)).alias("c")).checkpoint()
-    )
-    totals = counts.groupBy(*keys).agg(F.sum("c").alias(count_col), F.count(F.lit(1)).alias("distinct_values"))
-    qs = F.array(*[F.struct(F.lit(name).alias("q"), F.lit(str(frac)).alias("f")) for name, frac in quantiles.items()])
-    targets = totals.select(
-        *keys, "distinct_values", F.explode(qs).alias("qq"), F.col(count_col)
-    ).select(
-        *keys, "distinct_values", F.col("qq.q").alias("q"), _rank_for(F.col(count_col), F.col("qq.f")).alias("k")
+    counts = values.groupBy(*keys, F.col(value_col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    ranged = counts.repartitionByRange(*keys, "v").withColumn("range", F.spark_partition_id()).checkpoint()
+
+    sizes = ranged.groupBy(*keys, "range").agg(F.sum("c").alias("size"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select(
+        *keys, "range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shift"), F.sum("size").over(group).alias(count_col)
     )
-
-    small = targets.where(F.col("distinct_values") <= direct_limit).drop("distinct_values")
-    direct = _pick(small.join(counts, keys, "inner"), keys, "v", "c").select(*keys, "q", F.col("v").alias("value"))
-
-    picked = direct
-    if not totals.where(F.col("distinct_values") > direct_limit).isEmpty():
-        large = targets.where(F.col("distinct_values") > direct_limit).drop("distinct_values").checkpoint()
-        picked = direct.unionByName(_radix_select(counts, large, keys))
-
-    wide = picked.groupBy(*keys).pivot("q", list(quantiles)).agg(F.first("value"))
-    return totals.join(wide, keys, "inner").select(*keys, count_col, *quantiles.keys())
-
-
-def _radix_select(counts: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """k-th smallest value per (group, q) by 16-bit digits, most significant first."""
-    scoped_counts = counts.join(targets.select(*keys).distinct(), keys, "left_semi")
-    targets = targets.withColumn("prefix", F.lit(None).cast("long"))
-    for level, shift in enumerate(_SHIFTS):
-        digit = F.shiftright(F.col("v"), shift)
-        if level == 0:
-            buckets = scoped_counts.groupBy(*keys, digit.alias("b")).agg(F.sum("c").alias("bc"))
-            cand = targets.drop("prefix").join(buckets, keys, "inner")
-        else:
-            wanted = targets.select(*keys, "prefix").distinct()
-            scoped = scoped_counts.withColumn("prefix", F.shiftright(F.col("v"), shift + _DIGIT_BITS)).join(
-                wanted, [*keys, "prefix"], "left_semi"
-            )
-            buckets = scoped.groupBy(*keys, "prefix", digit.alias("b")).agg(F.sum("c").alias("bc"))
-            cand = targets.join(buckets, [*keys, "prefix"], "inner")
-        hit = _pick(cand, keys, "b", "bc")
-        targets = hit.select(
-            *keys, "q", F.col("b").alias("prefix"), (F.col("k") - (F.col("cum") - F.col("bc"))).alias("k")
-        ).checkpoint()
-    return targets.select(*keys, "q", F.col("prefix").alias("value"))
+    within = Window.partitionBy(*keys, "range").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.withColumn("rank", F.sum("c").over(within)).join(shifts, [*keys, "range"])
+    rank = F.col("rank") + F.col("shift")
+    # The smallest value whose rank reaches k is the k-th.
+    picked = [F.min(F.when(rank >= _rank_for(F.col(count_col), q), F.col("v"))).alias(name) for name, q in quantiles.items()]
+    largest = [F.max("v").alias(max_col)] if max_col else []
+    return ranked.groupBy(*keys, count_col).agg(*picked, *largest)

@@ -14,7 +14,7 @@ from spanscope.functions import time_bucket
 from spanscope.operators.breakdown import call_rollup, edges_from_rollup, rollup_breakdown
 from spanscope.operators.calls import span_calls
 from spanscope.operators.edges import GRAPH_COLUMNS, directed_edges, merge_directions
-from spanscope.operators.filters import check_bucket
+from spanscope.operators.filters import check_bucket, filter_time_closed, filter_time_half_open
 from spanscope.operators.summary import summarize_graph
 from spanscope.operators.timeline import bucket_counts
 
@@ -81,14 +81,17 @@ def directed_edges_all(spans: DataFrame) -> DataFrame:
     )
 
 
-def communication_graph_all(spans: DataFrame, approx_functions: float | None = None) -> DataFrame:
-    """Merged communication graph of every tenant and commit.
+def communication_graph_all(
+    spans: DataFrame, approx_functions: float | None = None, from_ns: int = 0, to_ns: int | None = None
+) -> DataFrame:
+    """Merged communication graph of every tenant and commit, children starting in ``[from_ns, to_ns)``.
 
     The commit is the child's: it joins the edge keys and the reverse-edge
     pairing, but not the parent join. ``approx_functions`` switches the
     distinct function count to a HyperLogLog estimate.
     """
-    edges = directed_edges(span_calls(spans), TENANT_COMMIT, approx_functions=approx_functions)
+    calls = span_calls(spans, filter_time_half_open(spans, from_ns, to_ns))
+    edges = directed_edges(calls, TENANT_COMMIT, approx_functions=approx_functions)
     return merge_directions(edges, TENANT_COMMIT).select(*TENANT_COMMIT, *GRAPH_COLUMNS)
 
 
@@ -101,15 +104,19 @@ def communication_graph_windows(spans: DataFrame, window_ns: int = HOUR_NS) -> D
     return merge_directions(edges, keys).select(*keys, *GRAPH_COLUMNS)
 
 
-def function_calls_all(spans: DataFrame, graph: DataFrame | None = None) -> DataFrame:
+def function_calls_all(
+    spans: DataFrame, graph: DataFrame | None = None, from_ns: int = 0, to_ns: int | None = None
+) -> DataFrame:
     """Per-function breakdown of every merged edge of every tenant and commit.
 
+    Counts calls whose child starts in ``[from_ns, to_ns]``, both inclusive.
+
     Calls are reduced once to a rollup per (tenant, commit, source, target,
     callee entity, function); the merged graph is built from that rollup and
     the rollup is then joined to the graph's edges on tenant, commit and the
     unordered object pair. Spark reuses the rollup's shuffle for both uses.
     """
-    rollup = call_rollup(span_calls(spans), TENANT_COMMIT)
+    rollup = call_rollup(span_calls(spans, filter_time_closed(spans, from_ns, to_ns)), TENANT_COMMIT)
     if graph is None:
         graph = merge_directions(edges_from_rollup(rollup, TENANT_COMMIT), TENANT_COMMIT)
     edges = graph.select(

@@ -44,13 +44,8 @@ def approx_edge_latency_percentiles(spans: DataFrame, accuracy: int = 10000) ->
 
 def function_latency_percentiles(spans: DataFrame) -> DataFrame:
     """Exact nearest-rank p50/p95/p99 and maximum duration per tenant function, all commits."""
-    pct = exact_percentiles(
-        spans, FUNCTION_KEYS, "duration_ns", {"p50_ns": 0.5, "p95_ns": 0.95, "p99_ns": 0.99}, "span_count"
-    )
-    top = spans.groupBy(*FUNCTION_KEYS).agg(F.max("duration_ns").alias("max_ns"))
-    return pct.join(top, FUNCTION_KEYS, "inner").select(
-        *FUNCTION_KEYS, "span_count", "p50_ns", "p95_ns", "p99_ns", "max_ns"
-    )
+    quantiles = {"p50_ns": 0.5, "p95_ns": 0.95, "p99_ns": 0.99}
+    return exact_percentiles(spans, FUNCTION_KEYS, "duration_ns", quantiles, "span_count", "max_ns")
 
 
 def slow_spans(spans: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanscope.operators.breakdown import edge_breakdown
+from spanscope.operators.breakdown import call_direction, filter_endpoint_pair
 from spanscope.operators.calls import span_calls
 from spanscope.operators.edges import GRAPH_COLUMNS, directed_edges, merge_directions
 from spanscope.operators.filters import (
@@ -97,10 +97,11 @@ def function_calls(
         F.col("object_id").isin(pair)
     )
     parents = tenant.where(F.col("object_id").isin(pair))
-    calls = span_calls(parents, children)
-    spark = spans.sparkSession
-    edge = spark.createDataFrame(
-        [(source_id, target_id)], "edge_source string, edge_target string"
+    calls = filter_endpoint_pair(span_calls(parents, children), source_id, target_id)
+    totals = calls.groupBy("entity_id", "func_name", "target_id").agg(
+        F.count(F.lit(1)).alias("call_count"), F.sum("duration_ns").alias("execution_time")
+    )
+    return totals.select(
+        F.col("entity_id").alias("id"), F.col("func_name").alias("name"),
+        call_direction(F.lit(target_id)).alias("is_forward"), "call_count", "execution_time",
     )
-    out = edge_breakdown(calls, edge, keys=())
-    return out.select("id", "name", "is_forward", "call_count", "execution_time")

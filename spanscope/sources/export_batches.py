@@ -73,9 +73,27 @@ def _attr(name: str) -> F.Column:
     return F.coalesce(F.try_element_at(vals, F.lit(1))["value"]["stringValue"], F.lit(""))
 
 
+def _attributes() -> F.Column:
+    """All text attributes of a span as a map; of a repeated key the first value counts."""
+    named = F.filter(F.coalesce(F.col("s.attributes"), F.array()), lambda a: a["key"].isNotNull())
+    keys = F.array_distinct(F.transform(named, lambda a: a["key"]))
+    first = F.transform(keys, lambda key: F.filter(named, lambda a: a["key"] == key)[0]["value"]["stringValue"])
+    return F.map_from_arrays(keys, first)
+
+
+def _is_one_object(text: F.Column) -> F.Column:
+    """Whether a text is a single JSON object with nothing after it.
+
+    The parser ignores what follows a complete value, so the text is read as
+    the first of two elements of an array whose second one marks the end.
+    """
+    closed = F.from_json(F.concat(F.lit("["), text, F.lit(', {"__end": true}]')), "array<struct<__end: boolean>>")
+    return text.rlike(r"^\s*\{") & F.coalesce((F.size(closed) == 2) & closed[1]["__end"], F.lit(False))
+
+
 def _whole(text: F.Column) -> F.Column:
     # Decimal text of a signed 64-bit integer, else null.
-    return F.when(text.rlike("^-?[0-9]{1,19}$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]{1,19}\z"), text.try_cast("bigint"))
 
 
 def parse_export_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,13 +101,13 @@ def parse_export_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Rejections: ``invalid_payload`` for a batch whose payload is not a JSON
     object (the whole batch), ``missing_span_id``, ``bad_time`` for a time
-    that is not an integer, ``end_before_start``. One row per accepted span
-    of each distinct batch id; a span repeated inside a payload stays
-    repeated.
+    that is not an integer or a duration beyond 64 bits,
+    ``end_before_start``. One row per accepted span of each distinct batch id;
+    a span repeated inside a payload stays repeated.
     """
     once = first_delivery(batches)
     parsed = once.withColumn("doc", F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}))
-    valid_json = F.col("doc").isNotNull() & F.col("payload").rlike(r"^\s*\{") & F.col("doc.resourceSpans").isNotNull()
+    valid_json = _is_one_object(F.col("payload")) & F.col("doc").isNotNull() & F.col("doc.resourceSpans").isNotNull()
     bad_batches = parsed.where(~valid_json).select(
         "batch_id", "landscape_token", F.lit(None).cast("string").alias("span_id"),
         F.lit("invalid_payload").alias("reason"),
@@ -107,6 +125,7 @@ def parse_export_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(sid == "", F.lit("missing_span_id"))
         .when(start.isNull() | end.isNull(), F.lit("bad_time"))
         .when(end < start, F.lit("end_before_start"))
+        .when(F.try_subtract(end, start).isNull(), F.lit("bad_time"))
     )
     checked = spans.withColumn("reason", reason)
     rejected = checked.where(F.col("reason").isNotNull()).select(
@@ -121,20 +140,16 @@ def parse_export_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
         _attr(ENTITY_KEY).alias("entity_id"),
         _attr(FUNCTION_KEY).alias("func_name"),
         start.alias("start_ns"),
-        (end - start).alias("duration_ns"),
+        F.try_subtract(end, start).alias("duration_ns"),
         _attr(COMMIT_KEY).alias("commit_hash"),
+        _attributes().alias("attributes"),
     )
     return accepted, bad_batches.unionByName(rejected)
 
 
 def to_stored_spans(accepted: DataFrame) -> DataFrame:
-    """Accepted export spans in the stored table's canonical form (attributes rebuilt as a map)."""
-    return accepted.select(
-        "landscape", "span_id", "parent_span_id", "object_id", "entity_id", "func_name",
-        "start_ns", "duration_ns", "commit_hash",
-        F.when(F.col("commit_hash") != "", F.create_map(F.lit(COMMIT_KEY), F.col("commit_hash")))
-        .otherwise(F.create_map().cast("map<string,string>")).alias("attributes"),
-    )
+    """Accepted export spans in the stored table's canonical form, with all their attributes."""
+    return accepted.drop("batch_id")
 
 
 def ingest_export_batches(
@@ -152,4 +167,4 @@ def ingest_export_batches(
     tables.write_spans(to_stored_spans(accepted), table, ingest_id)
     if quarantine_path is not None:
         rejected.withColumn("ingest_id", F.lit(ingest_id)).write.mode("append").parquet(quarantine_path)
-    return accepted
+    return accepted.select(*SPAN_COLUMNS)

@@ -25,41 +25,44 @@ def read_raw_spans_jdbc(
     partition_column: str = "start_ns",
     lower_bound: int | None = None,
     upper_bound: int | None = None,
-    num_partitions: int | None = None,
+    num_partitions: int = 16,
     driver: str | None = None,
     fetch_size: int = 10_000,
 ) -> DataFrame:
     """Raw span rows from ``table`` at ``url``; attributes parsed from JSON text.
 
-    With ``lower_bound``, ``upper_bound`` and ``num_partitions`` set, Spark
-    issues ``num_partitions`` range queries on ``partition_column`` in
-    parallel (the bounds only shape the ranges; no row is filtered out).
+    Spark issues ``num_partitions`` range queries on ``partition_column`` in
+    parallel. The bounds only shape the ranges; no row is filtered out. Without
+    them the column's smallest and largest values are asked for first.
     """
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("user", user)
-        .option("password", password)
-        .option("fetchsize", fetch_size)
-    )
-    if driver:
-        reader = reader.option("driver", driver)
-    if lower_bound is not None and upper_bound is not None and num_partitions:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", lower_bound)
-            .option("upperBound", upper_bound)
-            .option("numPartitions", num_partitions)
-        )
-    return from_jdbc_rows(reader.load())
+    connection = {"url": url, "user": user, "password": password, "fetchsize": fetch_size} | ({"driver": driver} if driver else {})
+
+    def reader():
+        return spark.read.format("jdbc").options(**connection)
+
+    if lower_bound is None or upper_bound is None:
+        ends = f"SELECT MIN({partition_column}), MAX({partition_column}) FROM {table}"
+        least, most = reader().option("query", ends).load().first()
+        lower_bound = least if lower_bound is None else lower_bound
+        upper_bound = most if upper_bound is None else upper_bound
+    rows = reader().option("dbtable", table)
+    if lower_bound is not None and upper_bound is not None:
+        rows = rows.options(partitionColumn=partition_column, lowerBound=lower_bound, upperBound=upper_bound, numPartitions=num_partitions)
+    return from_jdbc_rows(rows.load())
 
 
 def from_jdbc_rows(rows: DataFrame) -> DataFrame:
-    """Raw span layout from database rows: declared types, attribute JSON parsed to a map."""
+    """Raw span layout from database rows: declared types, attribute JSON parsed to a map.
+
+    Column names match whatever their case, as databases differ in it. Spans
+    can't be told apart without tenant and span id, so those must be there.
+    """
+    rows = rows.toDF(*[c.lower() for c in rows.columns])
+    if missing := {"landscape_token", "span_id"} - set(rows.columns):
+        raise ValueError(f"the database table lacks {', '.join(sorted(missing))}")
     cols = []
     for field in RAW_SPAN_SCHEMA.fields:
-        if field.name == "attributes":
+        if field.name == "attributes" and "attributes" in rows.columns:
             parsed = F.from_json(F.col("attributes"), MapType(StringType(), StringType()))
             cols.append(F.coalesce(parsed, F.create_map().cast("map<string,string>")).alias("attributes"))
         elif field.name in rows.columns:

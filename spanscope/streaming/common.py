@@ -3,14 +3,15 @@
 Aggregating streams run in update mode: each micro-batch emits only the keys
 whose value changed, with the value as held in checkpointed state. Sinks
 write each attempt at a micro-batch to a new folder
-``micro_batch=<id>/attempt=<unique>`` and never delete anything; a failed
-attempt leaves no data files, and readers keep exactly one attempt per
-micro-batch, so a micro-batch replayed after a failure is counted once. The
-current result of a changelog is the newest row per key.
+``micro_batch=<id>/attempt=<unique>`` and never delete anything. Once all of
+an attempt is written it is listed in a folder beside the data; readers take
+the last listed attempt per micro-batch, so a half-written one is never read
+and a replayed micro-batch is counted once. The current result of a changelog is the newest row per key.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -22,6 +23,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from spanscope.schema import RAW_SPAN_SCHEMA
 
 
+#: Appended to a sink's folder name: where its complete attempts are listed.
+COMPLETED = "-completed"
+
+
 def file_stream(
     spark: SparkSession, path: str, schema: StructType = RAW_SPAN_SCHEMA, max_files: int | None = None
 ) -> DataFrame:
@@ -40,17 +45,23 @@ def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one attempt at micro-batch ``batch_id`` into a new folder under ``path``."""
-    df.write.mode("errorifexists").parquet(f"{path}/micro_batch={batch_id}/attempt=a{uuid.uuid4().hex}")
+    """Write one attempt at micro-batch ``batch_id`` into a new folder under ``path``, then list it as complete."""
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{path}/micro_batch={batch_id}/attempt={attempt}")
+    done = df.sparkSession.range(1).select(
+        F.lit(batch_id).cast("long").alias("micro_batch"), F.lit(attempt).alias("attempt"), F.lit(time.time_ns()).alias("finished_ns")
+    )
+    done.coalesce(1).write.mode("append").parquet(f"{path}{COMPLETED}")
 
 
 def read_attempts(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Rows written by :func:`write_attempt`, one attempt per micro-batch (the smallest attempt id)."""
+    """Rows written by :func:`write_attempt`, the last complete attempt per micro-batch."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(_with_batch(schema))
     log = reader.parquet(path)
-    chosen = log.groupBy("micro_batch").agg(F.min("attempt").alias("attempt"))
+    completed = spark.read.schema("micro_batch long, attempt string, finished_ns long").parquet(f"{path}{COMPLETED}")
+    chosen = completed.groupBy("micro_batch").agg(F.max_by("attempt", "finished_ns").alias("attempt"))
     return log.join(chosen, ["micro_batch", "attempt"], "left_semi").drop("attempt")
 
 

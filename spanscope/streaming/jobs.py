@@ -9,6 +9,8 @@ losing or double-counting rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -38,6 +40,11 @@ LATE_AFTER_US = 600_000_000  # ten minutes, in microseconds
 # --- ingestion --------------------------------------------------------------
 
 
+def _stream_name(checkpoint: str) -> str:
+    """A name that a stream keeps across restarts and shares with no other: its checkpoint tells it apart."""
+    return f"stream_{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
+
+
 def _ingest_batch(table: str, quarantine_path: str, name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -50,7 +57,7 @@ def _ingest_batch(table: str, quarantine_path: str, name: str):
 
 
 def run_stream_ingest_spans(
-    stream: DataFrame, table: str, checkpoint: str, quarantine_path: str, name: str = "stream"
+    stream: DataFrame, table: str, checkpoint: str, quarantine_path: str, name: str | None = None
 ) -> DataFrame:
     """Normalize arriving raw span rows and append them to the stored span table.
 
@@ -60,6 +67,7 @@ def run_stream_ingest_spans(
     a span id go to the quarantine folder. Deleting a tenant later removes
     streamed rows like any other.
     """
+    name = name or _stream_name(checkpoint)
     tables.check_ingest_id(name)
     tables.create_span_table(stream.sparkSession, table)
     run_until_drained(
@@ -74,7 +82,7 @@ def _export_batch(table: str, out: str, quarantine_path: str, name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = parse_export_batches(batch)
         accepted = accepted.persist()
-        write_attempt(accepted, out, batch_id)
+        write_attempt(accepted.select(*SPAN_COLUMNS), out, batch_id)
         tables.write_spans(to_stored_spans(accepted), table, f"{name}_{batch_id}")
         write_attempt(rejected, quarantine_path, batch_id)
         accepted.unpersist()
@@ -83,7 +91,7 @@ def _export_batch(table: str, out: str, quarantine_path: str, name: str):
 
 
 def run_stream_ingest_export_batches(
-    stream: DataFrame, table: str, out: str, checkpoint: str, quarantine_path: str, name: str = "export"
+    stream: DataFrame, table: str, out: str, checkpoint: str, quarantine_path: str, name: str | None = None
 ) -> DataFrame:
     """Parse export requests as they arrive, once per batch id, into the span table.
 
@@ -92,6 +100,7 @@ def run_stream_ingest_export_batches(
     however late" requires). Accepted spans are also kept, with their batch
     id, under ``out``; rejected ones go to ``quarantine_path``.
     """
+    name = name or _stream_name(checkpoint)
     tables.check_ingest_id(name)
     tables.create_span_table(stream.sparkSession, table)
     once = stream.dropDuplicates(["batch_id"])

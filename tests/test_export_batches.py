@@ -97,3 +97,23 @@ def test_streaming_ingestion_equals_batch_after_restart(spark, data_dir):
     pq.write_table(table.slice(half), os.path.join(src, "b.parquet"))
     got = sorted((tuple(r) for r in run().collect()), key=repr)
     assert got == brute_force(path)
+
+
+def test_trailing_text_overflowing_times_and_all_attributes(spark):
+    """Payloads made up for the test."""
+    import json
+
+    from spanscope.sources.export_batches import parse_export_batches, to_stored_spans
+
+    def payload(span, rest=""):
+        return json.dumps({"resourceSpans": [{"scopeSpans": [{"spans": [span]}]}]}) + rest
+
+    attributes = [{"key": k, "value": {"stringValue": v}} for k, v in [("host.name", "h1"), ("code.function", "f"), ("host.name", "h2")]]
+    good = {"spanId": "s1", "startTimeUnixNano": "5", "endTimeUnixNano": "9", "attributes": attributes}
+    long = {"spanId": "s2", "startTimeUnixNano": str(-(2**62)), "endTimeUnixNano": str(2**62 + 2**61)}
+    rows = [(1, "t", payload(good)), (2, "t", payload(good, " and more")), (3, "t", payload(long)), (4, "t", payload({**good, "startTimeUnixNano": "5\n"}))]
+    batches = spark.createDataFrame(rows, "batch_id long, landscape_token string, payload string").selectExpr("*", "timestamp'2026-10-01' received_at", "1 attempt")
+    accepted, rejected = parse_export_batches(batches)
+    stored = to_stored_spans(accepted).collect()
+    assert [r.attributes for r in stored] == [{"host.name": "h1", "code.function": "f"}]
+    assert sorted((r.batch_id, r.reason) for r in rejected.collect()) == [(2, "invalid_payload"), (3, "bad_time"), (4, "bad_time")]

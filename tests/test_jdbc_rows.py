@@ -20,3 +20,15 @@ def test_attribute_json_and_types(spark):
     )
     got = sorted(tuple(r) for r in normalize_spans(from_jdbc_rows(rows)).drop("attributes").collect())
     assert got == [("007", "s1", "", "A", "e", "f", 10, 5, "abc"), ("7", "s2", "s1", "", "", "", 11, 1, "")]
+
+
+def test_column_case_does_not_matter_but_keys_must_exist(spark):
+    import pytest
+
+    from spanscope.sources.jdbc import from_jdbc_rows
+
+    rows = spark.createDataFrame([("t", "s", 5)], "LANDSCAPE_TOKEN string, SPAN_ID string, START_NS long")
+    found = from_jdbc_rows(rows).first()
+    assert (found.landscape_token, found.span_id, found.start_ns) == ("t", "s", 5)
+    with pytest.raises(ValueError, match="span_id"):
+        from_jdbc_rows(rows.drop("SPAN_ID"))

@@ -1,8 +1,6 @@
 import math
 import random
 
-import pytest
-
 from spanscope.operators.percentiles import exact_percentiles
 
 
@@ -12,24 +10,22 @@ def nearest_rank(values, q):
     return vals[k - 1]
 
 
-@pytest.mark.parametrize("direct_limit", [0, 3, 1 << 16])
-def test_matches_brute_force(spark, direct_limit):
+def test_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = []
     groups = {}
     for g in range(12):
-        n = rnd.choice([1, 2, 3, 10, 57, 400])
+        n = rnd.choice([1, 2, 3, 10, 57, 4000])
         for _ in range(n):
-            # Wide magnitudes, negatives and repeats exercise every radix digit.
             v = rnd.choice([0, 1, 5, 5, -3, 2**40 + rnd.randrange(1000), rnd.randrange(-(2**62), 2**62), rnd.randrange(100)])
             rows.append((f"g{g}", v))
             groups.setdefault(f"g{g}", []).append(v)
     df = spark.createDataFrame(rows, "g string, v bigint")
     qs = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p100": 1.0}
-    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", qs, "n", direct_limit=direct_limit).collect()}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", qs, "n", "most").collect()}
     assert set(got) == set(groups)
     for g, vals in groups.items():
-        assert got[g].n == len(vals)
+        assert (got[g].n, got[g].most) == (len(vals), max(vals))
         for name, q in qs.items():
             assert got[g][name] == nearest_rank(vals, q), (g, name)
 
@@ -37,5 +33,5 @@ def test_matches_brute_force(spark, direct_limit):
 def test_exact_decimal_rank(spark):
     # 0.9 * 10 must be rank 9, not 10.
     df = spark.createDataFrame([("a", v) for v in range(1, 11)], "g string, v bigint")
-    row = exact_percentiles(df, ["g"], "v", {"p90": 0.9}, direct_limit=0).collect()[0]
+    row = exact_percentiles(df, ["g"], "v", {"p90": 0.9}).collect()[0]
     assert row.p90 == 9

@@ -93,7 +93,7 @@ def test_ingest_restart_and_replayed_batch(spark, chunk_dir):
     want = normalize_spans(read_raw_spans(spark, chunk_dir)).drop("attributes")
     assert rows_of_spark(stored.drop("attributes")) == rows_of_spark(want)
     # Replaying micro-batch 0 (as after a failure before its commit) replaces its rows.
-    replay = sj._ingest_batch(table, f"{work}/q", "stream")
+    replay = sj._ingest_batch(table, f"{work}/q", sj._stream_name(f"{work}/cp"))
     replay(read_raw_spans(spark, chunk_dir[0]), 0)
     again = tables.read_spans(spark, table).drop("attributes")
     assert rows_of_spark(again) == rows_of_spark(want)
@@ -163,3 +163,15 @@ def test_timeline_emits_only_changed_buckets(spark, chunk_dir):
         touched = {tuple(r) for r in all_tenants.span_timeline_all(whole(spark, [path])).select(
             "landscape", "commit_hash", "epoch_ns").collect()}
         assert emitted == touched
+
+
+def test_half_written_attempts_are_never_read(spark, tmp_path):
+    from spanscope.streaming.common import read_attempts, write_attempt
+
+    path = str(tmp_path / "log")
+    for unfinished in ("a0", "az"):  # sorts before and after any complete attempt
+        spark.range(3).write.parquet(f"{path}/micro_batch=0/attempt={unfinished}")
+    write_attempt(spark.range(10), path, 0)
+    write_attempt(spark.range(10, 15), path, 1)
+    write_attempt(spark.range(10, 15), path, 1)
+    assert sorted(r.id for r in read_attempts(spark, path).collect()) == list(range(15))

@@ -69,4 +69,19 @@ def test_critical_path(spark):
     path = sorted((r.position, r.span_id, r.contribution_ns) for r in rows if r.root_span_id == "r")
     # r's last-ending child is b (ends 95 vs 60); b -> c -> d.
     assert path == [(0, "r", 25), (1, "b", 15), (2, "c", 55), (3, "d", 5)]
-    assert {r.span_id for r in rows} == {"r", "b", "c", "d"}
+    # Spans whose parent was never stored top a path too; those on or below a cycle have none.
+    assert {(r.landscape, r.root_span_id) for r in rows} == {("T", "r"), ("T", "o"), ("U", "a")}
+    assert len(rows) == 6
+
+
+def test_critical_path_contributions_add_up_for_every_trace(spark, data_dir):
+    import os
+
+    from spanscope import jobs
+
+    base = os.path.join(data_dir, "sf0.01")
+    path = jobs.critical_path(spark, base)
+    totals = path.groupBy("landscape", "root_span_id").agg({"contribution_ns": "sum"})
+    tops = path.where("position = 0").select("landscape", "root_span_id", "duration_ns")
+    rows = totals.join(tops, ["landscape", "root_span_id"]).collect()
+    assert rows and all(r["sum(contribution_ns)"] == r.duration_ns for r in rows)
