@@ -66,6 +66,8 @@ class LanguageModels:
                 left = np.ones_like(odds)
                 left[1:] = context[:-1]
                 odds *= left
+            if not len(self.seen[n]):  # no word had so many characters
+                break
             hashes = ngram_hashes(characters, n + 1)
             at = np.minimum(np.searchsorted(self.seen[n], hashes), len(self.seen[n]) - 1)
             known = (self.seen[n][at] == hashes) & (place >= n)
