@@ -16,12 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscope.plans import all_tenants, graphs, health, inventory, latency, replay, service, sessions, trees
+from spanscope.plans import all_tenants, graphs, health, inventory, latency, replay, reports, service, sessions, trees
 from spanscope.sources import export, tables
 from spanscope.sources import export_batches
 from spanscope.sources.requests import DELETE, parse_api_requests
 from spanscope.sources.spans import canonical, normalize_spans, read_table
-from spanscope.session import fresh_path
+from spanscope.session import fresh_path, scratch_root
 from spanscope.operators.calls import span_calls
 from spanscope.schema import EXPORT_BATCH_SCHEMA
 from spanscope.streaming import graph as sg
@@ -352,6 +352,39 @@ def answer_function_requests(spark, base):
     return replay.answer_function_requests(parse_requests(spark, base), _spans(spark, base))
 
 
+# --- reports ----------------------------------------------------------------
+
+DAY_NS = 86_400 * 10**9
+INCIDENT_NS = 1_791_417_600 * 10**9  # 2026-10-08
+
+
+def request_service_levels(spark, base):
+    """Requests, errors and latency of the query service per route and tenant."""
+    return reports.request_service_levels(_raw(spark, base, "api_requests"), _raw(spark, base, "api_responses"))
+
+
+def compare_time_ranges(spark, base, before=(INCIDENT_NS - 7 * DAY_NS, INCIDENT_NS), after=(INCIDENT_NS, INCIDENT_NS + 7 * DAY_NS)):
+    """Calls per edge and function in two weeks side by side."""
+    return reports.compare_time_ranges(_spans(spark, base), before, after)
+
+
+def package_coupling(spark, base):
+    """Calls inside and across the border of every package."""
+    return reports.package_coupling(all_tenants.directed_edges_all(_spans(spark, base)))
+
+
+def call_path_profile(spark, base):
+    """Number and duration of every chain of functions, ready for a flame graph."""
+    scratch_root(spark)
+    return reports.call_path_profile(_spans(spark, base, keep=("ingested_at",)))
+
+
+def trace_scenarios(spark, base):
+    """Traces grouped by the calls they make."""
+    scratch_root(spark)
+    return reports.trace_scenarios(_spans(spark, base, keep=("ingested_at", "trace_id")))
+
+
 # --- storage ----------------------------------------------------------------
 
 

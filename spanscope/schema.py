@@ -103,6 +103,14 @@ API_REQUEST_SCHEMA = StructType(
     ]
 )
 
+API_RESPONSE_SCHEMA = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("status", IntegerType()),
+        StructField("duration_us", LongType()),
+    ]
+)
+
 LANDSCAPE_SCHEMA = StructType(
     [
         StructField("landscape_token", StringType()),

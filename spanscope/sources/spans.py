@@ -14,6 +14,7 @@ from spanscope.schema import (
     LANDSCAPE_SCHEMA,
     RAW_SPAN_SCHEMA,
     API_REQUEST_SCHEMA,
+    API_RESPONSE_SCHEMA,
     EXPORT_BATCH_SCHEMA,
 )
 
@@ -30,6 +31,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
         "trace_spans": RAW_SPAN_SCHEMA,
         "export_batches": EXPORT_BATCH_SCHEMA,
         "api_requests": API_REQUEST_SCHEMA,
+        "api_responses": API_RESPONSE_SCHEMA,
         "landscapes": LANDSCAPE_SCHEMA,
     }
     return spark.read.schema(schemas[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
