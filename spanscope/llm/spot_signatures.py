@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanscope.llm.components import connected_components
-from spanscope.llm.storage import stored
-
 #: Common words of English, German, French and Spanish.
 ANCHORS = (
     "a an and are as at be by for from in is it of on or that the this to was with "
