@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanscope.llm.storage import stored
-from spanscope.llm.tokens import encoder, shared_definition, with_end
+from spanscope.llm.tokens import ENCODED_BYTES, encoder, shared_definition, with_end
 from spanscope.llm.words import slices
 
 #: Pieces packed together in one task; each such group leaves about one sequence part empty.
@@ -86,7 +86,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, most_tokens: int, with_ids:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(definition.value)
-        for part, texts in slices(batches):
+        for part, texts in slices(batches, limit=ENCODED_BYTES):
             ids, ranges = with_end(*coder.encode(texts))
             counts = -(-np.diff(ranges) // most_tokens)
             text = np.repeat(np.arange(len(texts)), counts)
@@ -132,5 +132,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     placed = keyed.select(columns).groupBy("group").applyInArrow(pack, schema)
     if with_ids:
-        placed = placed.join(pieces.select("doc_id", "piece", "ids").dropDuplicates(["doc_id", "piece"]), ["doc_id", "piece"])
+        same = ["doc_id", "piece", "length", "ids_crc32"]
+        placed = placed.join(pieces.select(*same, "ids").dropDuplicates(same), same).select(*placed.columns, "ids")
     return placed
