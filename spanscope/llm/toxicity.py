@@ -76,7 +76,7 @@ class ToxicityModel:
         return np.where(sentences.filled, self.bias + found, -np.inf)
 
 
-def fit(bags: list[tuple[np.ndarray, np.ndarray, int, int]], vocabulary: np.ndarray, steps: int = 300) -> ToxicityModel:
+def fit(bags: list[tuple[np.ndarray, np.ndarray, int, int]], vocabulary: np.ndarray, steps: int = 800) -> ToxicityModel:
     """Train on (sentence numbers, feature places, number of sentences, label) per document.
 
     Gradient steps lower the log loss of the noisy-or of each document's sentences.
@@ -97,7 +97,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray, int, int]], vocabulary: np.ndar
         pull = np.where(labels == 1, -1 / np.expm1(np.minimum(harmless, 500)), 1.0)
         slope = chance * pull[bag]
         gradient = np.append(np.bincount(feature, slope[sentence], minlength=len(vocabulary)), slope.sum()) / len(bags)
-        gradient[:-1] += 1e-5 * parameters[:-1]
+        gradient[:-1] += 1e-6 * parameters[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return ToxicityModel(vocabulary, parameters[:-1], float(parameters[-1]))
