@@ -35,7 +35,7 @@ def signatures(text: Column) -> Column:
     words = F.regexp_replace(F.concat(F.lit(" # "), parts, F.lit(" ")), r"[^\p{L}\p{N}#]+", " ")
     marked = F.regexp_replace(words, _ANCHOR, " #")
     chains = F.array_distinct(F.regexp_extract_all(marked, F.lit(_CHAIN), F.lit(1)))
-    return F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.lpad(F.lower(F.hex(F.xxhash64(chain))), 16, "0"))))
+    return F.sort_array(F.array_distinct(F.transform(chains, lambda chain: F.lpad(F.lower(F.hex(F.xxhash64(chain))), 16, "0"))))
 
 
 def fingerprint(found: Column) -> Column:
