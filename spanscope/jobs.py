@@ -416,7 +416,7 @@ def process_deletion_requests(spark, base, table: str | None = None):
     """Load the spans, then apply every logged tenant deletion request.
 
     Requests with an empty token are rejected and delete nothing. Only the
-    distinct requested tokens reach the driver, one catalog operation each.
+    requested tenants that have spans reach the driver, one catalog operation each.
     """
     table = table or _fresh_table(spark)
     tables.load_spans(_raw(spark, base), table)
@@ -427,7 +427,8 @@ def process_deletion_requests(spark, base, table: str | None = None):
     rejected_path = fresh_path(spark, "rejected-deletions")
     rejected.write.parquet(rejected_path)
     log.info("deletion requests without a tenant were rejected; listed in %s", rejected_path)
-    tokens = [r[0] for r in reqs.where(F.col("landscape_token") != "").select("landscape_token").distinct().collect()]
+    stored = tables.read_spans(spark, table).select(F.col("landscape").alias("landscape_token")).distinct()
+    tokens = [r[0] for r in stored.join(reqs.select("landscape_token"), "landscape_token", "left_semi").where("landscape_token <> ''").collect()]
     for t in tokens:
         tables.delete_landscape(spark, table, t)
     return canonical(tables.read_spans(spark, table))
