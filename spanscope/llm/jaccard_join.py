@@ -113,10 +113,10 @@ def _candidates(sets: DataFrame) -> DataFrame:
     The second look counts only what the sets left by the first one share.
     """
     for _ in range(2):
-        probes = sets.select("doc_id", "needed", F.explode("rarest").alias("shingle"))
-        lists = probes.groupBy("shingle").count().where("count > 1")
-        shared = probes.join(lists, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"), F.max("needed").alias("needed"))
-        sets = stored(sets.join(shared.where("shared >= needed"), "doc_id", "left_semi"), "candidate-sets")
+        probes = sets.select("doc_id", F.explode("rarest").alias("shingle"))
+        lists = probes.groupBy("shingle").count().where("count > 1").select("shingle")
+        shared = stored(probes.join(lists, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared")), "shared-shingles")
+        sets = stored(sets.join(shared, "doc_id").where("shared >= needed").drop("shared"), "candidate-sets")
     return sets
 
 
@@ -259,7 +259,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, group
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     sets = stored(_described(docs, words, percent, shingle_frequencies(docs, words)), "shingle-sets")
     firsts = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), "distinct-sets")
-    distinct = sets.join(firsts, (sets.digest == firsts.digest) & (sets.doc_id == firsts["first"]), "left_semi")
+    distinct = stored(sets.join(firsts, (sets.digest == firsts.digest) & (sets.doc_id == firsts["first"]), "left_semi").drop("digest"), "representatives")
     components = connected_components(_links(_groups(_candidates(distinct)), docs, words, percent, group_shingles))
     named = firsts.join(components, firsts["first"] == components.node, "left").select("digest", F.coalesce("component", "first").alias("component"))
     return sets.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
