@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _WORDS_AT_ONCE = 1 << 19
 _POSITIONS = 1 << 16
 
@@ -26,16 +26,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _constants(count: int, seed: int) -> np.ndarray:
+def distinct_constants(count: int, seed: int) -> np.ndarray:
+    """Odd 64-bit integers without a pattern, the same in every run."""
     return mix((np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
 IS_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
-_BYTE = _constants(256, 0)
+_BYTE = distinct_constants(256, 0)
 _BYTE[65:91] = _BYTE[97:123]
 _BYTE[IS_SPACE] = 0
 _POWER = np.cumprod(np.full(_POSITIONS, 0x9E3779B97F4A7C15, dtype=np.uint64))
-_PLACE = _constants(64, 1 << 20)
+_PLACE = distinct_constants(64, 1 << 20)
 
 
 class Texts:
