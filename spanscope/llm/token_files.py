@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from spanscope.llm.files import committed, split_uri
 from spanscope.llm.storage import stored
-from spanscope.llm.tokens import encoder, shared_definition, with_end
+from spanscope.llm.tokens import ENCODED_BYTES, encoder, shared_definition, with_end
 from spanscope.llm.words import slices
 
-FILE_TOKENS = 16_000_000
+FILE_TOKENS = 4_000_000
 _COUNT_PARTS = 16
 
 #: The four lengths that each control byte stands for.
@@ -71,25 +71,26 @@ def _tokenized(docs: DataFrame, tokenizer: str, file_tokens: int) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, partition, part = encoder(definition.value), TaskContext.get().partitionId(), 0
-        documents, lengths, ids = [], [], []
+        vocabulary = coder.tokenizer.get_vocab_size()
+        documents, lengths, ids, counts = [], [], [], np.zeros(vocabulary, dtype=np.int64)
 
         def row() -> pa.RecordBatch:
-            flat = np.concatenate(ids)
-            counts = np.bincount(flat, minlength=coder.tokenizer.get_vocab_size()).astype(np.int64)
             row = {"partition": [partition], "part": [part], "documents": [np.concatenate(documents).tobytes()]}
-            row |= {"lengths": [np.concatenate(lengths).astype(np.uint32).tobytes()], "ids": [flat.tobytes()], "counts": [counts.tobytes()]}
+            row |= {"lengths": [np.concatenate(lengths).astype(np.uint32).tobytes()], "ids": [b"".join(ids)], "counts": [counts.tobytes()]}
             return pa.RecordBatch.from_pydict(row, schema=pa.schema([("partition", pa.int32()), ("part", pa.int32())] + [(k, pa.binary()) for k in list(row)[2:]]))
 
-        kind = np.uint16 if coder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        for batch, texts in slices(batches):
+        kind, size = np.uint16 if vocabulary <= 1 << 16 else np.uint32, 0
+        for batch, texts in slices(batches, limit=ENCODED_BYTES):
             own, ranges = with_end(*coder.encode(texts))
             documents.append(batch.column("doc_id").to_numpy())
             lengths.append(np.diff(ranges))
-            ids.append(own.astype(kind))
-            if sum(map(len, ids)) >= file_tokens:
+            ids.append(own.astype(kind).tobytes())
+            counts += np.bincount(own, minlength=vocabulary)
+            size += len(own)
+            if size >= file_tokens:
                 yield row()
-                part += 1
-                documents, lengths, ids = [], [], []
+                part, size = part + 1, 0
+                documents, lengths, ids, counts = [], [], [], np.zeros(vocabulary, dtype=np.int64)
         if documents:
             yield row()
 

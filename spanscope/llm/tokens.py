@@ -8,18 +8,24 @@ stops and commas that follow a letter, and between a line break and a letter.
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from spanscope.llm.words import IS_SPACE, Texts
+from spanscope.llm.words import IS_SPACE, Texts, distinct_constants, span_hashes
 
-REMEMBERED_PIECES = 1_200_000
+REMEMBERED_PIECES = 1_500_000
+#: Text bytes encoded at once; more only takes more memory.
+ENCODED_BYTES = 1 << 20
+
+_EXACT = distinct_constants(256, 1 << 30)
+_FOLDED = _EXACT.copy()  # for tokenizers that don't tell A-Z from a-z
+_FOLDED[65:91] = _FOLDED[97:123]
 
 _ASCII_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _VISIBLE = np.array([32 < b < 127 for b in range(256)])
@@ -46,7 +52,11 @@ def piece_starts(texts: Texts) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes texts with one tokenizer and remembers the ids of the pieces it has seen."""
+    """Encodes texts with one tokenizer and remembers the ids of the pieces it has seen.
+
+    Pieces are known by 64-bit hashes of their bytes, which keeps the memory
+    of a worker small; it starts anew when it holds ``REMEMBERED_PIECES``.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,46 +64,56 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        steps = json.loads(definition)["normalizer"] or {}
+        folds = any(step["type"] == "Lowercase" for step in [steps, *steps.get("normalizers", [])] if step)
+        self.byte_values = _FOLDED if folds else _EXACT
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.begins = np.zeros(0, dtype=np.int32)
+        self.lengths = np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(1 << 20, dtype=np.int32)
-        self.ends = np.zeros(1 << 18, dtype=np.int64)
-
-    def _learn(self, pieces: list[str]) -> None:
-        for first in range(0, len(pieces), 10_000):
-            some = pieces[first : first + 10_000]
-            found = [e.ids for e in self.tokenizer.encode_batch(some, add_special_tokens=False)]
-            flat = np.fromiter((i for ids in found for i in ids), dtype=np.int32)
-            known = len(self.number)
-            before = self.ends[known - 1] if known else 0
-            if before + len(flat) > len(self.ids):
-                self.ids = np.resize(self.ids, 2 * (before + len(flat)))
-            if known + len(some) > len(self.ends):
-                self.ends = np.resize(self.ends, 2 * (known + len(some)))
-            self.ids[before : before + len(flat)] = flat
-            self.ends[known : known + len(some)] = before + np.cumsum([len(ids) for ids in found])
-            self.number.update(zip(some, range(known, known + len(some))))
+        self.used = 0
+
+    def _learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode pieces and return where their ids begin and how many each has."""
+        counts, first = [], self.used
+        for start in range(0, len(pieces), 5_000):
+            some = pieces[start : start + 5_000]
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            flat = np.array(found.ids, dtype=np.int32)
+            if self.used + len(flat) > len(self.ids):
+                self.ids = np.concatenate([self.ids[: self.used], np.zeros(len(flat) + (1 << 20), dtype=np.int32)])
+            self.ids[self.used : self.used + len(flat)] = flat
+            self.used += len(flat)
+            counts.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(some)))
+        lengths = np.concatenate(counts).astype(np.int32)
+        return (first + np.cumsum(lengths) - lengths).astype(np.int32), lengths
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and each text's range of them as offsets."""
         starts = piece_starts(texts)
         if not len(starts):
             return np.zeros(0, dtype=np.int32), np.zeros(len(texts) + 1, dtype=np.int64)
-        bounds = np.append(starts, len(texts.data)).astype(np.int64)
-        column = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(texts.data)))
-        coded = column.dictionary_encode()
-        pieces = coded.dictionary.to_pylist()
-        if len(self.number) + len(pieces) > REMEMBERED_PIECES:
+        own, first, number = np.unique(span_hashes(texts.data, starts, self.byte_values), return_index=True, return_inverse=True)
+        if len(self.hashes) + len(own) > REMEMBERED_PIECES:
             self._forget()
-        self._learn([piece for piece in pieces if piece not in self.number])
-        number = np.fromiter(map(self.number.__getitem__, pieces), dtype=np.int64, count=len(pieces))[coded.indices.to_numpy()]
-        end = self.ends[number]
-        begin = np.where(number > 0, self.ends[number - 1], 0)
-        length = end - begin
+        at = np.searchsorted(self.hashes, own)
+        new = np.ones(len(own), dtype=bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != own[inside]
+        if new.any():
+            ends = np.append(starts[1:], len(texts.data))[first[new]]
+            data = texts.data.tobytes()
+            begins, lengths = self._learn([data[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends.tolist())])
+            self.begins = np.insert(self.begins, at[new], begins)
+            self.lengths = np.insert(self.lengths, at[new], lengths)
+            self.hashes = np.insert(self.hashes, at[new], own[new])
+        place = np.searchsorted(self.hashes, own)[number]
+        length = self.lengths[place].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(length)])
-        ids = self.ids[np.arange(total[-1]) + np.repeat(begin - total[:-1], length)]
+        ids = self.ids[np.arange(total[-1]) + np.repeat(self.begins[place] - total[:-1], length)]
         return ids, total[np.searchsorted(starts, texts.offsets)]
 
 
