@@ -1,10 +1,10 @@
-"""Removal of passages that an earlier document, or the same one, already has.
+"""Removal of lines and passages that an earlier document, or the same one, already has.
 
-Texts are cut into units: lines, sentences, and the parts of a sentence from
-one capitalised word to the next, so that a passage pasted into the middle of
-a line still has units of its own. Units are compared without regard to case
-and white space. The first document with a unit keeps it; from later ones,
-runs of such units are removed if they are long enough not to be chance.
+Every repeated line goes, however short. So that a passage pasted into the
+middle of a line is found too, lines are also cut into parts: sentences, and
+the pieces of a sentence from one capitalised word to the next. Runs of
+repeated parts go if they are long enough not to be chance. Case and white
+space don't count. The first document with a line or part keeps it.
 """
 
 from __future__ import annotations
@@ -26,12 +26,17 @@ SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.Str
 
 
 class Units:
-    """The units of a batch of texts: digest, number of words and first byte of each."""
+    """The words of a batch of texts, and the digests of the units that they form.
+
+    ``kinds`` has the lines first, then the parts of lines: for each kind the
+    number of each unit's first word, and its digest.
+    """
 
     def __init__(self, texts: Texts):
         data = texts.data
-        starts, words, _ = word_hashes(texts)
-        first = np.ones(len(starts), dtype=bool)
+        self.starts, words, self.ranges = word_hashes(texts)
+        starts = self.starts
+        line, part = np.ones(len(starts), dtype=bool), np.ones(len(starts), dtype=bool)
         if len(starts) > 1:
             breaks = np.cumsum(data == 10)
             last = starts[1:] - 1
@@ -40,15 +45,27 @@ class Units:
                 last = np.where(more, last - 1, last)
             second = np.minimum(starts[1:] + 1, len(data) - 1)
             capital = _CAPITAL[data[starts[1:]]] | (data[starts[1:]] == 0xC3) & (data[second] < 0x9F)
-            first[1:] = _STOPS[data[last]] | (breaks[starts[1:]] > breaks[last]) | capital
-            own = np.searchsorted(starts, texts.offsets[:-1])
-            first[own[own < len(starts)]] = True
-        begin = np.flatnonzero(first)
-        self.words = np.diff(begin, append=len(starts))
-        place = (np.arange(len(starts)) - np.repeat(begin, self.words)) & 0xFFFF
-        self.digests = mix(np.add.reduceat(words * _POWER[place], begin)).view(np.int64) if len(begin) else np.zeros(0, dtype=np.int64)
-        self.starts = starts[begin]
-        self.ranges = np.searchsorted(self.starts, texts.offsets)
+            line[1:] = breaks[starts[1:]] > breaks[last]
+            line[self.ranges[:-1][self.ranges[:-1] < len(starts)]] = True
+            part[1:] = _STOPS[data[last]] | line[1:] | capital
+        visible = np.concatenate([[0], np.cumsum(~IS_SPACE[data] & (data & 0xC0 != 0x80))])
+        self.characters = np.diff(visible[np.append(starts, len(data))])
+        self.kinds = [(begin, _digests(words, begin, kind)) for kind, begin in enumerate(map(np.flatnonzero, (line, part)))]
+
+    def of(self, text: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each kind: how many words each unit of a text has, and its digest."""
+        low, high = self.ranges[text], self.ranges[text + 1]
+        for begin, digests in self.kinds:
+            a, b = np.searchsorted(begin, (low, high))
+            yield np.diff(begin[a:b], append=high), digests[a:b]
+
+
+def _digests(words: np.ndarray, begin: np.ndarray, kind: int) -> np.ndarray:
+    """A hash for the words from each beginning to the next; units of different kinds never have the same."""
+    if not len(begin):
+        return np.zeros(0, dtype=np.int64)
+    place = (np.arange(len(words)) - np.repeat(begin, np.diff(begin, append=len(words)))) & 0xFFFF
+    return mix(np.add.reduceat(words * _POWER[place], begin) + np.uint64(kind)).view(np.int64)
 
 
 def _unit_table(docs: DataFrame) -> DataFrame:
@@ -57,7 +74,7 @@ def _unit_table(docs: DataFrame) -> DataFrame:
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches):
             units = Units(texts)
-            own = [np.unique(units.digests[a:b]) for a, b in zip(units.ranges, units.ranges[1:])]
+            own = [np.unique(np.concatenate([x for _, x in units.of(k)])) for k in range(len(texts))]
             ids = np.repeat(part.column("doc_id").to_numpy(), [len(x) for x in own])
             yield pa.RecordBatch.from_pydict({"doc_id": ids, "digest": np.concatenate(own)})
 
@@ -65,28 +82,38 @@ def _unit_table(docs: DataFrame) -> DataFrame:
     return rows.where("doc_id is not null and text is not null").mapInArrow(digests, "doc_id long, digest long")
 
 
-def repeated_spans(units: Units, text: int, elsewhere: np.ndarray, least_words: int, end: int) -> list[tuple[int, int]]:
-    """Byte spans of a text's runs of repeated units with at least ``least_words`` words."""
+def _runs(marked: np.ndarray) -> np.ndarray:
+    """Start and end of each run of marked words."""
+    return np.flatnonzero(np.diff(np.concatenate([[0], marked.astype(np.int8), [0]]))).reshape(-1, 2)
+
+
+def repeated_spans(units: Units, text: int, elsewhere: np.ndarray, least_characters: int, end: int) -> list[tuple[int, int]]:
+    """Byte spans of a text's repeated lines, and of its runs of repeated parts with at least ``least_characters``."""
     low, high = units.ranges[text], units.ranges[text + 1]
-    digests = units.digests[low:high]
-    _, first = np.unique(digests, return_index=True)
-    repeated = np.ones(high - low, dtype=bool)
-    repeated[first] = False
-    repeated |= np.isin(digests, elsewhere)
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]])))
-    words = np.concatenate([[0], np.cumsum(units.words[low:high])])
+    marks = []
+    for words, digests in units.of(text):
+        _, first = np.unique(digests, return_index=True)
+        repeated = np.ones(len(digests), dtype=bool)
+        repeated[first] = False
+        marks.append(np.repeat(repeated | np.isin(digests, elsewhere), words))
+    gone = marks[0].copy()
+    characters = np.concatenate([[0], np.cumsum(units.characters[low:high])])
+    for a, b in _runs(np.logical_or.reduce(marks)):
+        if characters[b] - characters[a] >= least_characters:
+            gone[a:b] = True
     starts = np.append(units.starts[low:high], end)
-    return [(int(starts[a]), int(starts[b])) for a, b in zip(edges[::2], edges[1::2]) if words[b] - words[a] >= least_words]
+    return [(int(starts[a]), int(starts[b])) for a, b in _runs(gone)]
 
 
-def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
-    """Cut from every document the passages that a document with a smaller id has, or its own earlier text.
+def remove_repeated_passages(docs: DataFrame, least_characters: int = 80) -> DataFrame:
+    """Cut from every document the lines and passages that a document with a smaller id has, or its own earlier text.
 
     ``docs`` has ``doc_id`` (long), ``text`` and any other columns. Returns all
-    rows and columns, with the passages gone from ``text`` and listed in
+    rows and columns, with the repeats gone from ``text`` and listed in
     ``removed``: start and end of each in the original text, in characters (a
-    column of that name in ``docs`` is replaced). A passage is a run of whole
-    units with at least ``least_words`` words together. A text that is repeated
+    column of that name in ``docs`` is replaced). Whole lines count whatever
+    their length, passages within lines from ``least_characters`` on, white
+    space left out. A text that is repeated
     from end to end becomes empty; null texts stay null. Rows that repeat an id
     count as one document, and rows without an id only lose what they repeat
     themselves.
@@ -103,7 +130,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFram
             kept, removed = [], []
             for k, (text, elsewhere) in enumerate(zip(part.column("text"), part.column("__repeats"))):
                 digests = elsewhere.values.to_numpy() if elsewhere.is_valid else np.zeros(0, dtype=np.int64)
-                spans = repeated_spans(units, k, digests, least_words, int(texts.offsets[k + 1]))
+                spans = repeated_spans(units, k, digests, least_characters, int(texts.offsets[k + 1]))
                 at, rest, gone, place = int(texts.offsets[k]), [], [], 0
                 for start, end in [*spans, (int(texts.offsets[k + 1]),) * 2]:
                     before, own = (texts.data[a:b].tobytes().decode() for a, b in ((at, start), (start, end)))

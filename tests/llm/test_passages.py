@@ -6,35 +6,61 @@ import re
 from spanscope.llm.passages import remove_repeated_passages
 
 
-def units(text):
-    """(start, normal form, words) of each unit, found by walking over the words."""
+def words(text):
+    """(start, normal form, starts a line, starts a part) of each word."""
     found, end = [], 0
     for match in re.finditer(r"[^ \t-\r]+", text):
         word = match[0]
-        if not found or text[end - 1] in ".!?:;" or "\n" in text[end : match.start()] or word[0].isupper():
-            found.append([match.start(), [], 0])
-        found[-1][1].append(re.sub("[A-Z]", lambda m: m[0].lower(), word))
-        found[-1][2] += 1
+        line = not found or "\n" in text[end : match.start()]
+        part = line or text[end - 1] in ".!?:;" or word[0].isupper()
+        found.append((match.start(), re.sub("[A-Z]", lambda m: m[0].lower(), word), line, part))
         end = match.end()
-    return [(start, tuple(words), count) for start, words, count in found]
+    return found
+
+
+def units(text, kind):
+    """Lists of word numbers, and the words themselves, for lines (2) or parts (3)."""
+    found = []
+    for k, word in enumerate(words(text)):
+        if word[kind]:
+            found.append([])
+        found[-1].append(k)
+    own = words(text)
+    return [(numbers, (kind, *(own[k][1] for k in numbers))) for numbers in found]
+
+
+KINDS = (2, 3)
 
 
 def expected(rows, least):
     first = {}
     for doc, text in sorted(rows, key=lambda r: r[0]):
-        for _, unit, _ in units(text or ""):
-            first.setdefault(unit, doc)
+        for kind in KINDS:
+            for _, unit in units(text or "", kind):
+                first.setdefault(unit, doc)
     result = []
     for doc, text in rows:
-        own, seen, run, spans = units(text or ""), set(), [], []
-        for start, unit, count in [*own, (len(text or ""), None, 0)]:
-            if unit and (unit in seen or first[unit] < doc):
-                run.append((start, count))
+        own, seen, lines, repeated = words(text or ""), set(), set(), set()
+        for kind in KINDS:
+            for numbers, unit in units(text or "", kind):
+                if unit in seen or first[unit] < doc:
+                    repeated.update(numbers)
+                    lines.update(numbers if kind == 2 else [])
+                seen.add(unit)
+        gone, run = set(lines), []
+        for k in range(len(own) + 1):
+            if k in repeated:
+                run.append(k)
             else:
-                if sum(c for _, c in run) >= least:
-                    spans.append((run[0][0], start))
+                if sum(len(own[n][1]) for n in run) >= least:
+                    gone.update(run)
                 run = []
-            seen.add(unit)
+        starts, spans = [w[0] for w in own] + [len(text or "")], []
+        for k in sorted(gone):
+            if k - 1 in gone:
+                spans[-1] = (spans[-1][0], starts[k + 1])
+            else:
+                spans.append((starts[k], starts[k + 1]))
         kept = text
         for a, b in reversed(spans):
             kept = kept[:a] + kept[b:]
@@ -42,7 +68,7 @@ def expected(rows, least):
     return sorted(result, key=lambda r: r[0])
 
 
-def found(docs, least=20):
+def found(docs, least=80):
     return sorted(((r.doc_id, r.text, [tuple(s) for s in r.removed]) for r in remove_repeated_passages(docs, least).collect()), key=lambda r: r[0])
 
 
@@ -54,7 +80,7 @@ def test_equals_model_on_texts_that_share_passages(spark):
     rows = [(k, text(rnd.randrange(80)) + "".join(rnd.choice(shared) + text(rnd.randrange(20)) for _ in range(rnd.randrange(3)))) for k in range(60)]
     rows += [(60, None), (61, ""), (62, " \n "), (63, rows[3][1]), (64, "Long. " * 9000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    assert found(docs) == expected(rows, 20)
+    assert found(docs) == expected(rows, 80)
 
 
 def test_passage_pasted_into_a_line_is_cut_and_the_rest_stays(spark):
@@ -64,6 +90,12 @@ def test_passage_pasted_into_a_line_is_cut_and_the_rest_stays(spark):
     assert [r[1] for r in found(docs)] == [rows[0][1], "something else\nbefore and after", rows[2][1]]
 
 
+def test_short_repeated_lines_go_and_short_repeated_parts_stay(spark):
+    rows = [(1, "All rights reserved.\n今天天气很好。\nfirst"), (2, "second\nall rights  reserved.\n今天天气很好。"), (3, "Third. All rights reserved. End\nx\nx\ny")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r[1] for r in found(docs)] == [rows[0][1], "second\n", "Third. All rights reserved. End\nx\ny"]
+
+
 def test_missing_ids_and_other_columns(spark):
     passage = " ".join("word%d" % k for k in range(30))
     docs = spark.createDataFrame([(None, passage, 1.5), (4, passage, None)], "doc_id long, text string, first double")
