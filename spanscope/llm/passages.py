@@ -2,9 +2,11 @@
 
 Every repeated line goes, however short. So that a passage pasted into the
 middle of a line is found too, lines are also cut into parts: sentences, and
-the pieces of a sentence from one capitalised word to the next. Runs of
-repeated parts go if they are long enough not to be chance. Case and white
-space don't count. The first document with a line or part keeps it.
+the pieces of a sentence from one capitalised word to the next. Text without
+such marks is also cut at words chosen by their own hash, which are the same
+wherever a passage stands. Runs of repeated parts go if they are long enough
+not to be chance. Case and white space don't count. The first document with a
+line or part keeps it.
 """
 
 from __future__ import annotations
@@ -17,25 +19,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spanscope.llm.words import IS_SPACE, Texts, mix, slices, word_hashes
+from spanscope.llm.words import IS_SPACE, Texts, mix, slices, span_hashes, word_starts
 
 _STOPS = np.isin(np.arange(256), list(b".!?:;"))
 _CAPITAL = np.array([65 <= b <= 90 for b in range(256)])
+#: One word in so many begins a part by its hash.
+_CHOSEN = 8
 _POWER = np.cumprod(np.full(1 << 16, 0xD6E8FEB86659FD93, dtype=np.uint64))
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
+def _word_starts(texts: Texts) -> np.ndarray:
+    """First bytes of words; in scripts without spaces (Thai to Khmer, Chinese, Japanese) each character is one."""
+    data, starts = texts.data, word_starts(texts)
+    high = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    if not len(high):
+        return starts
+    lead, second = data[high], data[high + 1]
+    southern = (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB) | (lead == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))
+    alone = high[southern | (lead >= 0xE3)]
+    after = alone[alone + 3 < len(data)] + 3
+    return np.union1d(starts, np.concatenate([alone, after[~IS_SPACE[data[after]]]]))
+
+
 class Units:
     """The words of a batch of texts, and the digests of the units that they form.
 
-    ``kinds`` has the lines first, then the parts of lines: for each kind the
-    number of each unit's first word, and its digest.
+    ``kinds`` has the lines first, then the parts of lines, then the parts
+    between words chosen by hash, which line breaks don't end: for each kind
+    the number of each unit's first word, and its digest.
     """
 
     def __init__(self, texts: Texts):
         data = texts.data
-        self.starts, words, self.ranges = word_hashes(texts)
-        starts = self.starts
+        starts = self.starts = _word_starts(texts)
+        words, self.ranges = span_hashes(data, starts), np.searchsorted(starts, texts.offsets)
+        own = self.ranges[:-1][self.ranges[:-1] < len(starts)]
         line, part = np.ones(len(starts), dtype=bool), np.ones(len(starts), dtype=bool)
         if len(starts) > 1:
             breaks = np.cumsum(data == 10)
@@ -46,11 +65,13 @@ class Units:
             second = np.minimum(starts[1:] + 1, len(data) - 1)
             capital = _CAPITAL[data[starts[1:]]] | (data[starts[1:]] == 0xC3) & (data[second] < 0x9F)
             line[1:] = breaks[starts[1:]] > breaks[last]
-            line[self.ranges[:-1][self.ranges[:-1] < len(starts)]] = True
+            line[own] = True
             part[1:] = _STOPS[data[last]] | line[1:] | capital
+        chosen = words % np.uint64(_CHOSEN) == 0
+        chosen[own] = True
         visible = np.concatenate([[0], np.cumsum(~IS_SPACE[data] & (data & 0xC0 != 0x80))])
         self.characters = np.diff(visible[np.append(starts, len(data))])
-        self.kinds = [(begin, _digests(words, begin, kind)) for kind, begin in enumerate(map(np.flatnonzero, (line, part)))]
+        self.kinds = [(begin, _digests(words, begin, kind)) for kind, begin in enumerate(map(np.flatnonzero, (line, part, chosen)))]
 
     def of(self, text: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind: how many words each unit of a text has, and its digest."""

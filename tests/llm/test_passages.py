@@ -1,25 +1,35 @@
 """Passage removal against a word-by-word model on texts made up for the tests."""
 
+import functools
 import random
 import re
 
+import pyarrow as pa
+import pytest
+
 from spanscope.llm.passages import remove_repeated_passages
+from spanscope.llm.words import Texts, word_hashes
+
+
+@functools.cache
+def chosen(word):
+    return word_hashes(Texts(pa.array([word])))[1][0] % 8 == 0
 
 
 def words(text):
-    """(start, normal form, starts a line, starts a part) of each word."""
+    """(start, normal form, starts a line, a part, a part chosen by hash) of each word."""
     found, end = [], 0
     for match in re.finditer(r"[^ \t-\r]+", text):
         word = match[0]
         line = not found or "\n" in text[end : match.start()]
         part = line or text[end - 1] in ".!?:;" or word[0].isupper()
-        found.append((match.start(), re.sub("[A-Z]", lambda m: m[0].lower(), word), line, part))
+        found.append((match.start(), re.sub("[A-Z]", lambda m: m[0].lower(), word), line, part, not found or chosen(word)))
         end = match.end()
     return found
 
 
 def units(text, kind):
-    """Lists of word numbers, and the words themselves, for lines (2) or parts (3)."""
+    """Lists of word numbers, and the words themselves, for lines (2) or parts (3, 4)."""
     found = []
     for k, word in enumerate(words(text)):
         if word[kind]:
@@ -29,7 +39,7 @@ def units(text, kind):
     return [(numbers, (kind, *(own[k][1] for k in numbers))) for numbers in found]
 
 
-KINDS = (2, 3)
+KINDS = (2, 3, 4)
 
 
 def expected(rows, least):
@@ -90,6 +100,18 @@ def test_passage_pasted_into_a_line_is_cut_and_the_rest_stays(spark):
     assert [r[1] for r in found(docs)] == [rows[0][1], "something else\nbefore and after", rows[2][1]]
 
 
+@pytest.mark.parametrize("letters, space", [("etaoinsr", " "), ("оеаинтср", " "), ("天地人日月山水火木金土大小中", "")])
+def test_passage_without_capitals_or_stops_is_cut_inside_a_line(spark, letters, space):
+    rnd = random.Random(7)
+    text = lambda count: space.join("".join(rnd.choices(letters, k=6)) for _ in range(count))
+    passage, around = text(80), [text(12) for _ in range(4)]
+    rows = [(k, space.join([around[2 * k], passage, around[2 * k + 1]])) for k in range(2)]
+    first, second = found(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert first[1] == rows[0][1]
+    assert second[1].startswith(around[2]) and second[1].endswith(around[3])
+    assert len(second[1]) < len(rows[1][1]) - len(passage) / 2
+
+
 def test_short_repeated_lines_go_and_short_repeated_parts_stay(spark):
     rows = [(1, "All rights reserved.\n今天天气很好。\nfirst"), (2, "second\nall rights  reserved.\n今天天气很好。"), (3, "Third. All rights reserved. End\nx\nx\ny")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
