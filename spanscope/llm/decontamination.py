@@ -80,17 +80,17 @@ class ItemSearch:
         self.automaton.make_automaton()
 
     def __call__(self, text: str) -> Iterator[tuple[object, int, int, int]]:
-        """Item, edits, start and end in the simplified text of each occurrence, at most one per stretch of hits."""
+        """Item, edits, start and end in the simplified text of each occurrence; those of one item don't overlap."""
         begins = defaultdict(set)
         for last, owners in self.automaton.iter(text):
             for number, place in owners:
                 begins[number].add(last + 1 - place)
         for number, guesses in begins.items():
             name, item, edits = self.items[number]
-            done = -1
+            done = 0
             for guess in sorted(guesses):
-                low, high = max(0, guess - edits), guess + len(item) + edits
-                if low < done:
+                low, high = max(done, guess - edits), min(len(text), guess + len(item) + edits)
+                if high - low < len(item) - edits:
                     continue
                 found, end = nearest(item, text[low:high])
                 if found <= edits:
