@@ -23,16 +23,29 @@ NOTICES = [
     ("apache", "Licensed under the Apache License, Version 2.0."),
     ("apache", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("apache", "SPDX-License-Identifier: Apache-2.0"),
+    ("apache", "Apache-2.0"),
+    ("apache", "Publicado bajo la licencia Apache 2.0."),
+    ("apache", "Veröffentlicht unter der Apache-Lizenz 2.0."),
+    ("apache", "Publié sous licence Apache 2.0."),
     ("mit", "Released under the MIT License."),
     ("mit", "This project is licensed under the terms of the MIT license."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("mit", "SPDX-License-Identifier: MIT"),
+    ("mit", "Licensing: MIT"),
+    ("mit", "Publicado bajo la licencia MIT."),
+    ("mit", "Veröffentlicht unter der MIT-Lizenz."),
+    ("mit", "Publié sous licence MIT."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("bsd", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("bsd", "Licensed under the BSD 3-Clause License."),
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("gpl", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("gpl", "GPL-3.0-or-later"),
+    ("gpl", "Released under the GPL, version 3."),
+    ("gpl", "Publicado bajo la licencia GPL 3."),
+    ("gpl", "Veröffentlicht unter der GPL-Lizenz 3."),
+    ("gpl", "Publié sous licence GPL 3."),
     ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
     ("lgpl", "Licensed under the GNU Lesser General Public License, LGPL version 2.1."),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -60,8 +73,8 @@ ORDINARY = [
     "The new version of the software runs on older phones.",
 ]
 
-#: What every notice has at least one of; other paragraphs can't be notices.
-SUBJECT = r"(?i)licen[cs]e|copyright|rights reserved|public domain|creative commons|\bCC[ -]?(BY|0)|permission is hereby|redistribut"
+#: Words about licences. A paragraph with one is reported even if no family fits, and never serves as an example of ordinary text.
+SUBJECT = r"(?i)licen[csz]|lizenz|\b[al]?gpl|\bapache-[12]|\bbsd-[0-9]|\bmpl-[12]|copyright|rights reserved|public domain|creative commons|\bCC[ -]?(BY|0)|permission is hereby|redistribut|person obtaining a copy|conditions are met|written permission|unencumbered"
 
 UNKNOWN = "unknown"
 _FAMILIES = [UNKNOWN, *dict(NOTICES)]
@@ -72,10 +85,14 @@ def _words(text: Column) -> Column:
 
 
 def _features(text: Column) -> Column:
-    """Words and pairs of neighbouring words."""
-    words = F.concat(F.array(F.lit("^")), _words(text))
-    pairs = F.transform(F.sequence(F.lit(2), F.size(words)), lambda k: F.concat_ws(" ", F.slice(words, k - 1, 2)))
-    return F.concat(words, F.when(F.size(words) > 1, pairs).otherwise(F.array().cast("array<string>")))
+    """Words and pairs of neighbouring words, in time that grows with the text's length alone."""
+
+    def with_pairs(words: Column) -> Column:
+        others = F.size(words) - 1
+        return F.concat(words, F.zip_with(F.slice(words, F.lit(1), others), F.slice(words, F.lit(2), others), lambda a, b: F.concat_ws(" ", a, b)))
+
+    once = F.array(F.concat(F.array(F.lit("^")), _words(text)))  # a lambda's argument is computed only once
+    return F.element_at(F.transform(once, with_pairs), 1)
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
@@ -130,15 +147,19 @@ def _classified(paragraphs: DataFrame, model: PipelineModel) -> DataFrame:
 def find_licences(docs: DataFrame, model: PipelineModel, threshold: float, least_similarity: float = 0.6) -> DataFrame:
     """All licence notices in ``docs`` (``doc_id``, ``text``), one row per paragraph that is one.
 
+    The classifier judges every paragraph.
+
     Returns ``doc_id``, ``paragraph`` (line number from 0), ``notice`` (the
     line), ``family``, ``probability``, and ``similarity``: the share of the
     words of the family's nearest notice, or of the paragraph if that is
     shorter, that both have. A line about licences that the classifier can't
-    place, or that resembles no notice of its family, has family ``unknown``.
+    place, or one that resembles no notice of the family it names, has family
+    ``unknown``.
     Null and empty texts have no notices.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    named = _classified(_paragraphs(docs.where(F.col("text").rlike(SUBJECT))).where(F.col("notice").rlike(SUBJECT)), model)
+    likely = (F.col("family") != UNKNOWN) & (F.col("probability") >= threshold)
+    named = _classified(_paragraphs(docs), model).where(likely | F.col("notice").rlike(SUBJECT))
     known = {family: [text for name, text in NOTICES if name == family] for family in _FAMILIES[1:]}
 
     def similarity(family: str) -> Column:

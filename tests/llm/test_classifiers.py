@@ -79,6 +79,13 @@ def test_licence_families(spark):
         3: ("Licensed under CC BY-NC-SA 4.0.", "creative-commons-restricted"),
         4: ("All Rights Reserved.", "proprietary"),
         5: ("He lost his fishing licence on the way home from the lake.", "unknown"),
+        6: ("GPL-3.0-or-later", "gpl"),
+        7: ("Apache-2.0", "apache"),
+        8: ("Released under the GPL, version 3.", "gpl"),
+        9: ("Licensing: MIT", "mit"),
+        10: ("Publicado bajo la licencia MIT.", "mit"),
+        11: ("unter der MIT-Lizenz", "mit"),
+        12: ("to any person obtaining a copy of this software and associated documentation files", "mit"),
     }
     rows = [(k, f"{EN(20)}\n{EN(9)}\r\n{text}\n{EN(20)}") for k, (text, _) in notices.items()] + [(90, None), (91, ""), (92, EN(20_000)), (93, "\n")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, family string")
