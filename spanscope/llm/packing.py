@@ -118,10 +118,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
     memory doesn't grow with the corpus. Only lengths are packed; ids stay
     where they are written until their place is known.
     """
-    pieces = stored(cut_into_pieces(docs, tokenizer, capacity.tokens, with_ids), "pieces")
+    pieces = cut_into_pieces(docs, tokenizer, capacity.tokens, with_ids)
+    if with_ids:  # document ids may be null or repeated
+        pieces = pieces.withColumn("key", F.monotonically_increasing_id())
+    pieces = stored(pieces, "pieces")
     groups = max(1, round(pieces.count() / group_pieces))
     keyed = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
-    columns = ["group", "doc_id", "piece", "start", "length", "ids_crc32"]
+    columns = ["group", "doc_id", "piece", "start", "length", "ids_crc32"] + ["key"] * with_ids
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
@@ -129,9 +132,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
         sequence = sequence * groups + table.column("group").to_numpy()
         return table.drop_columns("group").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, " + "key long, " * with_ids + "sequence_id long, offset long"
     placed = keyed.select(columns).groupBy("group").applyInArrow(pack, schema)
     if with_ids:
-        same = ["doc_id", "piece", "length", "ids_crc32"]
-        placed = placed.join(pieces.select(*same, "ids").dropDuplicates(same), same).select(*placed.columns, "ids")
+        placed = placed.join(pieces.select("key", "ids"), "key").drop("key")
     return placed

@@ -94,3 +94,10 @@ def test_packed_pieces_hold_all_tokens(spark):
         assert r.start == len(found.get(r.doc_id, b"")) // 4 and zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length
         found[r.doc_id] = found.get(r.doc_id, b"") + r.ids
     assert found == {k: np.array(ids + [0], dtype="<u4").tobytes() for k, ids in enumerate(whole_texts("word_bpe_49k.json", ODD))}
+
+
+def test_documents_without_an_id_keep_their_tokens(spark):
+    rows = [(None, "first text"), (None, "first text"), (None, None), (5, "second"), (5, "third")]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), definition("word_bpe_49k.json"), with_ids=True).collect()
+    assert len(packed) == 5 and all(zlib.crc32(r.ids) == r.ids_crc32 for r in packed)
+    assert sorted(r.offset for r in packed)[-1] == sum(r.length for r in packed) - max(packed, key=lambda r: r.offset).length
