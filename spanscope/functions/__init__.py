@@ -1,7 +1,6 @@
 """Column helpers: small expressions reused by many jobs, all Spark built-ins."""
 
 from spanscope.functions.columns import (
-    epoch_micros,
     floor_div,
     log2_bucket,
     nullif_zero,
@@ -9,4 +8,4 @@ from spanscope.functions.columns import (
     time_bucket,
 )
 
-__all__ = ["epoch_micros", "floor_div", "log2_bucket", "nullif_zero", "span_end", "time_bucket"]
+__all__ = ["floor_div", "log2_bucket", "nullif_zero", "span_end", "time_bucket"]

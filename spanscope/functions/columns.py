@@ -42,11 +42,6 @@ def nullif_zero(c) -> Column:
     return F.when(c != 0, c)
 
 
-def epoch_micros(ts) -> Column:
-    """Microseconds since the epoch of a timestamp column."""
-    return F.unix_micros(_col(ts))
-
-
 def log2_bucket(value) -> Column:
     """Largest k with 2^k <= value, or -1 for 0 (and for negative values).
 

@@ -70,14 +70,6 @@ CANONICAL_SPAN_SCHEMA = StructType(
     ]
 )
 
-# Layout of the stored span table: canonical columns, then the two partition
-# columns. ``ingest_id`` names the load or micro-batch that wrote a partition,
-# so a replayed load replaces exactly what it wrote before.
-STORED_SPAN_SCHEMA = StructType(
-    CANONICAL_SPAN_SCHEMA.fields
-    + [StructField("ingest_id", StringType())]
-)
-
 EXPORT_BATCH_SCHEMA = StructType(
     [
         StructField("batch_id", LongType()),
