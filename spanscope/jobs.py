@@ -16,9 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscope.plans import all_tenants, graphs, health, inventory, latency, replay, reports, service, sessions, trees
-from spanscope.sources import export, tables
-from spanscope.sources import export_batches
+from spanscope.plans import all_tenants, failures, graphs, health, inventory, latency, replay, reports, service, sessions, trees
+from spanscope.sources import archive, export, export_batches, restore, tables
 from spanscope.sources.requests import DELETE, parse_api_requests
 from spanscope.sources.spans import canonical, normalize_spans, read_table
 from spanscope.session import fresh_path, scratch_root
@@ -238,6 +237,12 @@ def edge_error_rates(spark, base):
     return health.edge_error_rates(_spans(spark, base, keep=("status_code",)))
 
 
+def error_origins(spark, base):
+    """Per function, how many failures began there and how far they spread up the call chain."""
+    spans = _spans(spark, base, keep=("ingested_at", "status_code"))
+    return failures.error_origins(spans.fillna("", ["status_code"]))
+
+
 def service_graph(spark, base):
     """Merged communication graph between services."""
     return health.service_graph(_spans(spark, base, keep=("service_name",)))
@@ -448,6 +453,29 @@ def ingest_export_batches(spark, base, table: str | None = None):
         _raw(spark, base, "export_batches"), table, "export", fresh_path(spark, "export-quarantine")
     )
 
+PROMOTED = {"host_name": "host.name", "http_route": "http.route", "code_namespace": "code.namespace"}
+
+
+def promote_attributes(spark, base, columns: dict[str, str] | None = None, table: str | None = None):
+    """Load the spans, then give some of their attributes (column: key) columns of their own."""
+    table = table or _fresh_table(spark)
+    tables.load_spans(_raw(spark, base), table)
+    return tables.promote_attributes(spark, table, PROMOTED if columns is None else columns)
+
+
+def restore_span_store(spark, base, table: str | None = None):
+    """Rebuild the span table from collected spans, export batches and tenant deletions."""
+    return restore.restore_spans(
+        _raw(spark, base), _raw(spark, base, "export_batches"), _raw(spark, base, "api_requests"),
+        table or _fresh_table(spark), fresh_path(spark, "restore-quarantine"),
+    )
+
+
+def export_trace_archive(spark, base, path: str | None = None):
+    """Write every trace as an export request, one folder per tenant, then read the archive back."""
+    path = path or fresh_path(spark, "trace-archive")
+    archive.write_archive(archive.trace_requests(_raw(spark, base)), path)
+    return archive.read_archive(spark, path)
 
 
 # --- streaming --------------------------------------------------------------

@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from spanscope.schema import CANONICAL_COLUMNS
+from spanscope.session import scratch_root
+from spanscope.sources import tables
+from spanscope.streaming.common import write_attempt
+
 _VALUE = StructType([StructField("stringValue", StringType())])
 _ATTR = StructType([StructField("key", StringType()), StructField("value", _VALUE)])
 _SPAN = StructType(
@@ -27,6 +32,7 @@ _SPAN = StructType(
         StructField("startTimeUnixNano", StringType()),
         StructField("endTimeUnixNano", StringType()),
         StructField("attributes", ArrayType(_ATTR)),
+        StructField("status", StructType([StructField("code", StringType())])),
     ]
 )
 PAYLOAD_SCHEMA = StructType(
@@ -36,6 +42,7 @@ PAYLOAD_SCHEMA = StructType(
             ArrayType(
                 StructType(
                     [
+                        StructField("resource", StructType([StructField("attributes", ArrayType(_ATTR))])),
                         StructField(
                             "scopeSpans",
                             ArrayType(StructType([StructField("spans", ArrayType(_SPAN))])),
@@ -52,6 +59,11 @@ OBJECT_KEY = "viz.object.id"
 ENTITY_KEY = "viz.entity.id"
 FUNCTION_KEY = "code.function"
 COMMIT_KEY = "vcs.ref.head.revision"
+# Resource attribute that names the emitting service.
+SERVICE_KEY = "service.name"
+# Numbers of the wire format's span states; any other stands for an unset one.
+STATUS_CODES = {"1": "STATUS_CODE_OK", "2": "STATUS_CODE_ERROR"}
+UNSET = "STATUS_CODE_UNSET"
 
 SPAN_COLUMNS = [
     "batch_id", "landscape", "span_id", "parent_span_id", "object_id", "entity_id",
@@ -68,14 +80,16 @@ def first_delivery(batches: DataFrame) -> DataFrame:
     )
 
 
-def _attr(name: str) -> F.Column:
-    vals = F.filter(F.col("s.attributes"), lambda a: a["key"] == F.lit(name))
+def _attr(name: str, attributes: str = "s.attributes") -> F.Column:
+    vals = F.filter(attributes, lambda a: a["key"] == F.lit(name))
     return F.coalesce(F.try_element_at(vals, F.lit(1))["value"]["stringValue"], F.lit(""))
 
 
 def _attributes() -> F.Column:
     """All text attributes of a span as a map; of a repeated key the first value counts."""
-    named = F.filter(F.coalesce(F.col("s.attributes"), F.array()), lambda a: a["key"].isNotNull())
+    named = F.filter(
+        F.coalesce(F.col("s.attributes"), F.array()), lambda a: a["key"].isNotNull() & a["value"]["stringValue"].isNotNull()
+    )
     keys = F.array_distinct(F.transform(named, lambda a: a["key"]))
     first = F.transform(keys, lambda key: F.filter(named, lambda a: a["key"] == key)[0]["value"]["stringValue"])
     return F.map_from_arrays(keys, first)
@@ -96,46 +110,50 @@ def _whole(text: F.Column) -> F.Column:
     return F.when(text.rlike(r"^-?[0-9]{1,19}\z"), text.try_cast("bigint"))
 
 
-def parse_export_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted canonical spans (with ``batch_id``) and rejected items with a reason.
+def read_deliveries(batches: DataFrame) -> DataFrame:
+    """Every span of each distinct batch, with its reason if it can't be stored.
 
-    Rejections: ``invalid_payload`` for a batch whose payload is not a JSON
-    object (the whole batch), ``missing_span_id``, ``bad_time`` for a time
-    that is not an integer or a duration beyond 64 bits,
-    ``end_before_start``. One row per accepted span of each distinct batch id;
-    a span repeated inside a payload stays repeated.
+    A batch whose payload is not a JSON object gives one row without a span.
     """
     once = first_delivery(batches)
     parsed = once.withColumn("doc", F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}))
-    valid_json = _is_one_object(F.col("payload")) & F.col("doc").isNotNull() & F.col("doc.resourceSpans").isNotNull()
-    bad_batches = parsed.where(~valid_json).select(
-        "batch_id", "landscape_token", F.lit(None).cast("string").alias("span_id"),
-        F.lit("invalid_payload").alias("reason"),
-    )
+    valid = _is_one_object(F.col("payload")) & F.col("doc").isNotNull() & F.col("doc.resourceSpans").isNotNull()
+    head = ["batch_id", "landscape_token", "received_at", "valid"]
     spans = (
-        parsed.where(valid_json)
-        .select("batch_id", "landscape_token", F.explode_outer("doc.resourceSpans").alias("r"))
-        .select("batch_id", "landscape_token", F.explode("r.scopeSpans").alias("sc"))
-        .select("batch_id", "landscape_token", F.explode("sc.spans").alias("s"))
+        parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+        .select(*head, F.explode_outer(F.when(F.col("valid"), F.col("doc.resourceSpans"))).alias("r"))
+        .select(*head, _attr(SERVICE_KEY, "r.resource.attributes").alias("service_name"), F.explode_outer("r.scopeSpans").alias("sc"))
+        .select(*head, "service_name", F.posexplode_outer("sc.spans").alias("place", "s"))
+        .where("place is not null or not valid")
     )
     start = _whole(F.col("s.startTimeUnixNano"))
     end = _whole(F.col("s.endTimeUnixNano"))
-    sid = F.coalesce(F.col("s.spanId"), F.lit(""))
     reason = (
-        F.when(sid == "", F.lit("missing_span_id"))
+        F.when(~F.col("valid"), F.lit("invalid_payload"))
+        .when(F.coalesce(F.col("s.spanId"), F.lit("")) == "", F.lit("missing_span_id"))
         .when(start.isNull() | end.isNull(), F.lit("bad_time"))
         .when(end < start, F.lit("end_before_start"))
         .when(F.try_subtract(end, start).isNull(), F.lit("bad_time"))
     )
-    checked = spans.withColumn("reason", reason)
-    rejected = checked.where(F.col("reason").isNotNull()).select(
+    return spans.withColumn("reason", reason)
+
+
+def split_deliveries(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted spans in canonical form and rejected items, from rows of :func:`read_deliveries`."""
+
+    def text(field: str) -> F.Column:
+        return F.coalesce(F.col(field), F.lit(""))
+
+    start, end = _whole(F.col("s.startTimeUnixNano")), _whole(F.col("s.endTimeUnixNano"))
+    status = F.create_map(*[F.lit(x) for pair in STATUS_CODES.items() for x in pair])
+    rejected = spans.where(F.col("reason").isNotNull()).select(
         "batch_id", "landscape_token", F.col("s.spanId").alias("span_id"), "reason"
     )
-    accepted = checked.where(F.col("reason").isNull()).select(
+    accepted = spans.where(F.col("reason").isNull()).select(
         "batch_id",
         F.col("landscape_token").alias("landscape"),
-        sid.alias("span_id"),
-        F.coalesce(F.col("s.parentSpanId"), F.lit("")).alias("parent_span_id"),
+        text("s.spanId").alias("span_id"),
+        text("s.parentSpanId").alias("parent_span_id"),
         _attr(OBJECT_KEY).alias("object_id"),
         _attr(ENTITY_KEY).alias("entity_id"),
         _attr(FUNCTION_KEY).alias("func_name"),
@@ -143,28 +161,45 @@ def parse_export_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.try_subtract(end, start).alias("duration_ns"),
         _attr(COMMIT_KEY).alias("commit_hash"),
         _attributes().alias("attributes"),
+        text("s.traceId").alias("trace_id"),
+        "service_name",
+        F.coalesce(F.try_element_at(status, text("s.status.code")), F.lit(UNSET)).alias("status_code"),
+        F.col("received_at").alias("arrived_at"),
     )
-    return accepted, bad_batches.unionByName(rejected)
+    return accepted, rejected
+
+
+def parse_export_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted canonical spans (with ``batch_id``) and rejected items with a reason.
+
+    Rejections: ``invalid_payload`` for a batch whose payload is not a JSON
+    object (the whole batch), ``missing_span_id``, ``bad_time`` for a time
+    that is not an integer or a duration beyond 64 bits,
+    ``end_before_start``. One row per accepted span of each distinct batch id;
+    a span repeated inside a payload stays repeated. Accepted spans also have
+    their trace, service, status and the time at which their batch arrived.
+    """
+    return split_deliveries(read_deliveries(batches))
 
 
 def to_stored_spans(accepted: DataFrame) -> DataFrame:
     """Accepted export spans in the stored table's canonical form, with all their attributes."""
-    return accepted.drop("batch_id")
+    return accepted.select(*CANONICAL_COLUMNS, "attributes")
 
 
 def ingest_export_batches(
     batches: DataFrame, table: str, ingest_id: str = "export", quarantine_path: str | None = None
 ) -> DataFrame:
-    """Parse export batches, append the accepted spans to the span table, and return them.
+    """Parse export batches, store the accepted spans in the span table, and return them.
 
-    Accepted spans (with their ``batch_id``) are computed once and reused for
-    the table write and the returned rows; rejected payloads and spans are
-    appended to ``quarantine_path`` with their reason when it is given.
+    Payloads are parsed once, into the checkpoint folder. Rejected payloads
+    and spans are kept with their reason in ``quarantine_path`` when it is
+    given (see :func:`spanscope.sources.tables.read_quarantine`). Ingesting again
+    under the same id replaces the spans and the quarantine.
     """
-    from spanscope.sources import tables
-
-    accepted, rejected = parse_export_batches(batches)
+    scratch_root(batches.sparkSession)
+    accepted, rejected = split_deliveries(read_deliveries(batches).checkpoint())
     tables.write_spans(to_stored_spans(accepted), table, ingest_id)
     if quarantine_path is not None:
-        rejected.withColumn("ingest_id", F.lit(ingest_id)).write.mode("append").parquet(quarantine_path)
+        write_attempt(rejected, f"{quarantine_path}/{ingest_id}", 0)
     return accepted.select(*SPAN_COLUMNS)
