@@ -1,7 +1,7 @@
 """Web pages as WARC archives: a deterministic, sharded writer and a reader.
 
 Records lie in ascending order of page id across all files. Shards are cut by
-payload bytes in that order, so the same pages give the same files whatever
+size in that order, so the same pages give the same files whatever
 the cluster. Headers and digests are made anew from the payloads, and a page
 whose payload an earlier page already has becomes a revisit of that page.
 """
@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 from spanscope.llm.files import committed, split_uri
 from spanscope.llm.storage import stored
 
-SHARD_BYTES = 48 << 20
-FILE_BYTES = 32 << 20
+#: Uncompressed size of a shard, several files' worth.
+SHARD_BYTES = 128 << 20
+#: Compressed size from which a file is full.
+FILE_BYTES = 16 << 20
+#: What a record takes beside its payload.
+RECORD_BYTES = 512
 #: Payloads below this size are stored again rather than referred to.
 LEAST_REVISITED = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -50,18 +54,18 @@ def page_record(page: int, url: str | None, payload: bytes, digest: str, first:
 
 
 def _sharded(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Shard of each page by the payload bytes of all pages before it.
+    """Shard of each page by the size of all pages before it.
 
     Only ids and sizes are sorted: within range partitions first, which are
     then shifted by the totals of those before them.
     """
-    ordered = stored(pages.repartitionByRange("page_id").withColumn("range", F.spark_partition_id()), "page-order")
-    totals = ordered.groupBy("range").agg(F.sum("payload_bytes").alias("total"))
+    ordered = stored(pages.withColumn("size", F.col("payload_bytes") + RECORD_BYTES).repartitionByRange("page_id").withColumn("range", F.spark_partition_id()), "page-order")
+    totals = ordered.groupBy("range").agg(F.sum("size").alias("total"))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     shifts = totals.select("range", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("shift"))
     within = Window.partitionBy("range").orderBy("page_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    position = F.coalesce(F.sum("payload_bytes").over(within), F.lit(0)) + F.col("shift")
-    return ordered.join(shifts, "range").withColumn("shard", F.floor(position / F.lit(shard_bytes))).drop("range", "shift")
+    position = F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("shift")
+    return ordered.join(shifts, "range").withColumn("shard", F.floor(position / F.lit(shard_bytes))).drop("range", "shift", "size")
 
 
 def write_warc(
@@ -71,55 +75,63 @@ def write_warc(
 
     Null html is an empty payload, a null url a URN of the page; rows without
     an id are left out. Of pages with equal payloads of at least 100 bytes the
-    one with the smallest id keeps the payload. A shard is split into files of
-    about ``file_bytes`` compressed bytes. Files appear under their names only
-    when complete; the returned manifest, stored last, lists those that count,
-    with their sizes and checksums.
+    one with the smallest id keeps the payload; rows that repeat an id are all
+    written, and also keep the payload if that id is the smallest. Tasks
+    write their shards as a stream and hold one file at a time: a shard is split
+    into files of about ``file_bytes`` compressed bytes. Files appear under their
+    names only when complete; the returned manifest, stored last, lists those
+    that count, with their sizes and checksums.
     """
     payload = F.coalesce(F.encode(F.col("html").cast("string"), "UTF-8"), F.lit(b""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
-    pages = pages.where("page_id is not null")
-    measured = pages.select("page_id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").cast("long").alias("payload_bytes"))
+    pages = pages.where("page_id is not null").withColumn("digest", F.sha2("payload", 256))
+    measured = pages.select("page_id", "digest", F.octet_length("payload").cast("long").alias("payload_bytes"))
     placed = stored(_sharded(measured, shard_bytes), "page-shards")
     shared = placed.where(F.col("payload_bytes") >= LEAST_REVISITED).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("pages"))
-    revisits = placed.join(shared.where("pages > 1"), "digest").where("page_id > first").select("page_id", "shard", "first").distinct()
+    revisits = placed.join(shared.where("pages > 1"), "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
 
     bounds = placed.groupBy("shard").agg(F.min("page_id").alias("least")).orderBy("shard").collect()
-    least, names = np.array([b.least for b in bounds], dtype=np.int64), np.array([b.shard for b in bounds], dtype=np.int64)
+    shards = pages.sparkSession.sparkContext.broadcast(tuple(np.array([b[c] for b in bounds], dtype=np.int64) for c in ("least", "shard")))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least, names = shards.value
         for batch in batches:
             place = np.searchsorted(least, batch.column("page_id").to_numpy(), side="right") - 1
             yield batch.append_column("shard", pa.array(names[place]))
 
-    def write(key: tuple, own: pa.Table, known: pa.Table) -> pa.Table:
-        shard = key[0].as_py()
-        first = dict(zip(known.column("page_id").to_pylist(), known.column("first").to_pylist()))
-        rows = []
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, part, records, size, known = None, 0, [], 0, None
 
-        def close(records: list[bytes]) -> None:
-            name = f"pages-{shard:08d}-{len(rows):05d}.warc.gz"
+        def close() -> pa.RecordBatch:
+            name = f"pages-{shard:08d}-{part:05d}.warc.gz"
             info = _record("warcinfo", f"urn:file:{name}", date, b"format: WARC File Format 1.1\r\n", {"WARC-Filename": name, "Content-Type": "application/warc-fields"})
             content = b"".join([info, *records])
             with committed(f"{folder}/{name}") as out:
                 out.write(content)
-            rows.append({"file": f"{folder}/{name}", "shard": shard, "records": len(records), "bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()})
-
-        records, size = [], 0
-        order = own.select(["page_id", "url"]).add_column(0, "row", pa.array(range(len(own)))).sort_by([("page_id", "ascending"), ("url", "ascending")])
-        for row in order.column("row").to_pylist():
-            page, url, payload = (own.column(c)[row].as_py() for c in ("page_id", "url", "payload"))
-            records.append(page_record(page, url, payload, hashlib.sha256(payload).hexdigest(), first.get(page), date))
-            size += len(records[-1])
-            if size >= file_bytes:
-                close(records)
-                records, size = [], 0
+            row = {"file": f"{folder}/{name}", "shard": shard, "records": len(records), "bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
+            return pa.RecordBatch.from_pylist([row])
+
+        for batch in batches:
+            for k in range(len(batch)):
+                own, page, digest, first, url, payload = (batch.column(c)[k].as_py() for c in ("shard", "page_id", "digest", "first", "url", "payload"))
+                if payload is None:  # tells which page has the payload of the rows that follow
+                    known = (page, digest, first)
+                    continue
+                if records and (own != shard or size >= file_bytes):
+                    yield close()
+                    records, size = [], 0
+                    part += 1
+                shard, part = own, part if own == shard else 0
+                records.append(page_record(page, url, payload, digest, known[2] if known and known[:2] == (page, digest) else None, date))
+                size += len(records[-1])
         if records:
-            close(records)
-        return pa.Table.from_pylist(rows, schema=pa.schema([("file", pa.string()), ("shard", pa.int64()), ("records", pa.int64()), ("bytes", pa.int64()), ("sha256", pa.string())]))
+            yield close()
 
-    dealt = pages.mapInArrow(deal, "page_id long, url string, payload binary, shard long")
-    return stored(dealt.groupBy("shard").cogroup(revisits.groupBy("shard")).applyInArrow(write, MANIFEST), "warc-manifest")
+    notes = revisits.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "digest", "first")
+    rows = pages.withColumn("first", F.lit(None).cast("long")).unionByName(notes)
+    dealt = rows.mapInArrow(deal, "page_id long, url string, payload binary, digest string, first long, shard long")
+    ordered = dealt.repartition("shard").sortWithinPartitions("shard", "page_id", "digest", F.col("first").asc_nulls_last(), "url")
+    return stored(ordered.mapInArrow(write, MANIFEST), "warc-manifest")
 
 
 def records_of(source) -> Iterator[tuple[dict[str, str], bytes]]:

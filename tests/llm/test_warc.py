@@ -54,3 +54,19 @@ def test_files_are_the_same_each_time_and_in_order(spark, tmp_path):
 def test_empty_table_and_missing_id(spark, tmp_path):
     assert read_warc(write_warc(pages_of(spark, []), str(tmp_path / "none"))).count() == 0
     assert read_warc(write_warc(pages_of(spark, [(None, "u", "x")]), str(tmp_path / "null"))).count() == 0
+
+
+def test_repeated_ids_keep_every_payload(spark, tmp_path):
+    pages = [(3, "u3", "same " * 40), (7, "a", "same " * 40), (7, "b", "own " * 40), (7, "c", "own " * 40), (3, "d", "same " * 40)]
+    found = read_warc(write_warc(pages_of(spark, pages), str(tmp_path / "warc"))).collect()
+    kept = sorted((r.page_id, r.payload.decode()[:4] if r.payload else None, r.refers_to) for r in found if r.record_type == "response")
+    assert kept == [(3, "same", None), (3, "same", None), (7, "own ", None), (7, "own ", None)]
+    assert [(r.page_id, r.refers_to, r.payload_bytes) for r in found if r.record_type == "revisit"] == [(7, 3, 200)]
+
+
+def test_empty_pages_spread_and_files_roll_by_compressed_size(spark, tmp_path):
+    empty = spark.range(1000).selectExpr("id as page_id", "cast(null as string) as url", "'' as html")
+    assert write_warc(empty, str(tmp_path / "empty"), shard_bytes=100_000).select("shard").distinct().count() == 6
+    texts = spark.range(300).selectExpr("id as page_id", "'u' as url", "concat_ws(' ', transform(sequence(1, 200), x -> hash(id, x))) as html")
+    files = write_warc(texts, str(tmp_path / "texts"), file_bytes=50_000).orderBy("file").collect()
+    assert {f.shard for f in files} == {0} and len(files) > 5 and all(50_000 <= f.bytes < 56_000 for f in files[:-1])
