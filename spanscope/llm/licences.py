@@ -151,25 +151,22 @@ def find_licences(docs: DataFrame, model: PipelineModel, threshold: float, least
 
     Returns ``doc_id``, ``paragraph`` (line number from 0), ``notice`` (the
     line), ``family``, ``probability``, and ``similarity``: the share of the
-    words of the family's nearest notice, or of the paragraph if that is
-    shorter, that both have. A line about licences that the classifier can't
-    place, or one that resembles no notice of the family it names, has family
-    ``unknown``.
-    Null and empty texts have no notices.
+    words of the family's nearest notice that the paragraph has. A family counts
+    only from ``least_similarity`` on, or, in a line without any word about
+    licences, if nearly the whole notice is there. Lines about licences that
+    this leaves without a family are ``unknown``; other lines are no notices.
+    Null and empty texts have none, and repeated rows repeat theirs.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    likely = (F.col("family") != UNKNOWN) & (F.col("probability") >= threshold)
-    named = _classified(_paragraphs(docs), model).where(likely | F.col("notice").rlike(SUBJECT))
+    about, likely = F.col("notice").rlike(SUBJECT), (F.col("family") != UNKNOWN) & (F.col("probability") >= threshold)
+    named = _classified(_paragraphs(docs), model).where(likely | about)
     known = {family: [text for name, text in NOTICES if name == family] for family in _FAMILIES[1:]}
 
     def similarity(family: str) -> Column:
         own = F.array_distinct(_words(F.col("notice")))
-        shares = []
-        for text in known[family]:
-            template = F.array_distinct(_words(F.lit(text)))
-            shares.append(F.size(F.array_intersect(own, template)) / F.greatest(F.least(F.size(own), F.size(template)), F.lit(1)))
-        return F.greatest(*shares, F.lit(0.0))
+        templates = [F.array_distinct(_words(F.lit(text))) for text in known[family]]
+        return F.greatest(*(F.size(F.array_intersect(own, template)) / F.size(template) for template in templates), F.lit(0.0))
 
     likeness = F.coalesce(*(F.when(F.col("family") == family, similarity(family)) for family in known), F.lit(0.0))
-    confirmed = (F.col("probability") >= threshold) & (F.col("similarity") >= least_similarity)
-    return named.withColumn("similarity", likeness).withColumn("family", F.when(confirmed, F.col("family")).otherwise(UNKNOWN))
+    confirmed = likely & (F.col("similarity") >= F.when(about, least_similarity).otherwise(0.9))
+    return named.withColumn("similarity", likeness).withColumn("family", F.when(confirmed, F.col("family")).otherwise(UNKNOWN)).where((F.col("family") != UNKNOWN) | about)

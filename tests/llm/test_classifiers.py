@@ -13,14 +13,16 @@ def speaker(seed, syllables):
     return lambda count: " ".join("".join(rnd.choices(syllables, k=rnd.randint(1, 4))) for _ in range(count)).capitalize() + "."
 
 
-EN, FR = speaker(1, ["the", "ing", "sh", "er", "ou", "wh"]), speaker(2, ["é", "eau", "que", "oi", "ch", "er"])
+def speakers():
+    return speaker(1, ["the", "ing", "sh", "er", "ou", "wh"]), speaker(2, ["é", "eau", "que", "oi", "ch", "er"])
 
 
 def test_languages_of_unseen_texts(spark):
-    rows = [(k, (EN if k % 2 else FR)(30), "en" if k % 2 else "fr") for k in range(200)]
+    english, french = speakers()
+    rows = [(k, (english if k % 2 else french)(30), "en" if k % 2 else "fr") for k in range(200)]
     models = language.train(spark.createDataFrame(rows + [(900, None, "en"), (901, "x", None)], "doc_id long, text string, lang string"))
-    odd = [(1000, None), (1001, ""), (1002, "12 34 !?"), (1003, "🙂"), (1004, "ψ"), (1005, (EN(40) + "\n") * 900), (1006, "ÉÉÉ " * 3)]
-    texts = [(300 + k, (EN if k % 2 else FR)(30)) for k in range(60)] + odd
+    odd = [(1000, None), (1001, ""), (1002, "12 34 !?"), (1003, "🙂"), (1004, "ψ"), (1005, (english(40) + "\n") * 900), (1006, "ÉÉÉ " * 3)]
+    texts = [(300 + k, (english if k % 2 else french)(30)) for k in range(60)] + odd
     found = {r.doc_id: r for r in language.identify(spark.createDataFrame([(*t, 1) for t in texts], "doc_id long, text string, score int"), models).collect()}
     assert all(found[300 + k].lang_pred == ("en" if k % 2 else "fr") for k in range(60))
     assert [found[k].lang_pred for k in (1000, 1001, 1002, 1003)] == ["und"] * 4
@@ -44,17 +46,18 @@ def test_no_usable_language(spark):
 
 
 def test_toxic_documents_and_their_sentences(spark):
+    english, _ = speakers()
     rnd = random.Random(6)
     rows, labels = [], []
     for k in range(400):
-        sentences = [EN(12) for _ in range(rnd.randint(1, 12))]
+        sentences = [english(12) for _ in range(rnd.randint(1, 12))]
         if k % 4 == 0:
-            sentences.insert(rnd.randrange(len(sentences) + 1), f"{EN(4)[:-1]} {rnd.choice(['zorgle', 'Blixt', 'blixten'])}, {EN(3)}")
+            sentences.insert(rnd.randrange(len(sentences) + 1), f"{english(4)[:-1]} {rnd.choice(['zorgle', 'Blixt', 'blixten'])}, {english(3)}")
         rows.append((k, " ".join(sentences)))
         labels.append((k, int(k % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     model = toxicity.train(docs.where("doc_id < 300"), spark.createDataFrame(labels, "doc_id long, toxic int"))
-    odd = [(900, None), (901, ""), (902, "?!..."), (903, EN(40_000))]
+    odd = [(900, None), (901, ""), (902, "?!..."), (903, english(40_000))]
     found = {r.doc_id: r for r in toxicity.score(docs.unionByName(spark.createDataFrame(odd, "doc_id long, text string")), model).collect()}
     text = dict(rows)
     for k in range(300, 400):
@@ -72,6 +75,7 @@ def test_one_label_teaches_nothing(spark):
 
 
 def test_licence_families(spark):
+    english, _ = speakers()
     notices = {
         0: ("Licensed under the Apache License, Version 2.0 (the License)", "apache"),
         1: ("released under the MIT license", "mit"),
@@ -87,7 +91,8 @@ def test_licence_families(spark):
         11: ("unter der MIT-Lizenz", "mit"),
         12: ("to any person obtaining a copy of this software and associated documentation files", "mit"),
     }
-    rows = [(k, f"{EN(20)}\n{EN(9)}\r\n{text}\n{EN(20)}") for k, (text, _) in notices.items()] + [(90, None), (91, ""), (92, EN(20_000)), (93, "\n")]
+    harmless = {50: "Apache helicopters were in use.", 51: "All rights", 52: "He had the right of way.", 53: "MIT and others took part."}
+    rows = [(k, f"{english(20)}\n{english(9)}\r\n{text}\n{english(20)}") for k, (text, _) in notices.items()] + [*harmless.items(), (90, None), (91, ""), (92, english(20_000)), (93, "\n")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, family string")
     found = licences.find_licences(docs, *licences.train(docs)).collect()
     assert {r.doc_id: (r.notice, r.family) for r in found} == notices and {r.paragraph for r in found} == {2}
