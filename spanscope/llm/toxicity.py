@@ -103,13 +103,13 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray, int, int]], vocabulary: np.ndar
     return ToxicityModel(vocabulary, parameters[:-1], float(parameters[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_features: int = 4096) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000) -> ToxicityModel:
     """Fit the model on at most ``max_documents`` labelled documents, chosen by a hash of their ids.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic`` (0 or 1; null counts as unlabelled). The vocabulary holds the
-    features whose document frequency differs most significantly between the
-    two labels. If there is none, as with a single label, every sentence gets
+    features whose document frequency differs between the two labels by more
+    than chance explains. If there is none, as with a single label, every sentence gets
     the same low score.
     """
     chosen = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").dropDuplicates(["doc_id"])
@@ -131,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_f
     expected = F.col("documents") * share
     surprise = F.abs(F.col("toxic") - expected) / F.sqrt(expected * (1 - share) + 1)
     counted = rows.mapInArrow(features, "feature long, toxic int").groupBy("feature").agg(F.count("*").alias("documents"), F.sum("toxic").alias("toxic"))
-    telling = counted.where("documents >= 3").withColumn("surprise", surprise).where("surprise >= 2").orderBy(F.desc("surprise"), "feature").limit(max_features)
+    telling = counted.where("documents >= 3").withColumn("surprise", surprise).where("surprise >= 2")
     vocabulary = np.sort(np.array([r.feature for r in telling.select("feature").collect()], dtype=np.int64).view(np.uint64))
     if not len(vocabulary):
         return ToxicityModel(vocabulary, np.zeros(0), -12.0)
