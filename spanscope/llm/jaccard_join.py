@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from spanscope.llm.components import connected_components
 from spanscope.llm.storage import stored
+from spanscope.llm.totals import SCHEMA, add_up, partial
 from spanscope.llm.words import Texts, mix, shingle_sets, slices
 
 SKETCH_BITS = 20
-_SKETCH_PARTS = 16
 GROUP_SHINGLES = 2_000_000
 
 
@@ -38,7 +38,6 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     Covers all documents in a table of fixed size (8 MB), which only orders
     shingles by rarity: the join is exact whatever the counts are.
     """
-    width = (1 << SKETCH_BITS) // _SKETCH_PARTS
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
@@ -46,19 +45,10 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
             sets = list(shingle_sets(texts, words))
             total += np.bincount(_in_bucket(np.concatenate(sets)), minlength=len(total))
         if total.any():
-            parts = [total[k * width : (k + 1) * width].tobytes() for k in range(_SKETCH_PARTS)]
-            yield pa.RecordBatch.from_pydict({"part": pa.array(range(_SKETCH_PARTS), pa.int32()), "counts": parts})
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), dtype=np.int64) for x in table.column("counts"))
-        return pa.table({"part": table.column("part")[:1], "counts": [total.tobytes()]})
-
-    schema = "part int, counts binary"
-    found = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    total = np.zeros((_SKETCH_PARTS, width), dtype=np.int64)
-    for row in found:
-        total[row.part] = np.frombuffer(row.counts, dtype=np.int64)
-    return total.ravel()
+            yield partial(total)
+
+    found = add_up(docs.select("text").mapInArrow(count, SCHEMA))
+    return found[0] if found else np.zeros(1 << SKETCH_BITS, dtype=np.int64)
 
 
 def needed_overlap(size: int, percent: int) -> int:
