@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscope.plans import all_tenants, failures, graphs, health, inventory, latency, replay, reports, service, sessions, trees
+from spanscope.plans import all_tenants, clocks, failures, graphs, health, inventory, latency, layers, replay, reports, service, sessions, trees
 from spanscope.sources import archive, export, export_batches, restore, tables
 from spanscope.sources.requests import DELETE, parse_api_requests
 from spanscope.sources.spans import canonical, normalize_spans, read_table
@@ -324,6 +324,22 @@ def object_components(spark, base):
     return graphs.object_components(directed_edges(spark, base))
 
 
+def architecture_layers(spark, base):
+    """Objects that call each other in circles, and the layers in which all others stack up."""
+    return layers.architecture_layers(directed_edges(spark, base))
+
+
+def align_host_clocks(spark, base, hosts_path: str | None = None):
+    """Start times of all spans with the hosts' clock differences taken out.
+
+    The hosts and their offsets are also written to ``hosts_path``.
+    """
+    hosts_path = hosts_path or fresh_path(spark, "host-clocks")
+    spans = clocks.with_host(normalize_spans(_raw(spark, base)))
+    clocks.clock_offsets(clocks.host_gaps(spans)).write.parquet(hosts_path)
+    return clocks.align_spans(spans, spark.read.parquet(hosts_path))
+
+
 def commit_graph_diff(spark, base):
     """Directed edges added or removed between consecutive commits."""
     return graphs.commit_graph_diff(_spans(spark, base))
