@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 
 from spanscope.llm.files import committed, split_uri
 from spanscope.llm.storage import stored
-from spanscope.llm.tokens import ENCODED_BYTES, encoder, shared_definition, with_end
+from spanscope.llm.tokens import ENCODED_BYTES, encoder, forget_encoders, shared_definition, with_end
+from spanscope.llm.totals import SCHEMA, add_up, partial
 from spanscope.llm.words import slices
 
 FILE_TOKENS = 4_000_000
-_COUNT_PARTS = 16
+#: Ids in a frame. Packing and unpacking one takes about a hundred bytes per id.
+FRAME_TOKENS = 1 << 17
 
 #: The four lengths that each control byte stands for.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -61,6 +63,13 @@ def unpack(control: np.ndarray, count: int, rest: np.ndarray) -> tuple[np.ndarra
     return values, int(length.sum())
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    """Rows of Arrow values, which share the memory of their batch."""
+    for batch in batches:
+        for k in range(len(batch)):
+            yield {name: batch.column(name)[k] for name in batch.schema.names}
+
+
 def _tokenized(docs: DataFrame, tokenizer: str, file_tokens: int) -> DataFrame:
     """One row per future file: texts' ids in order of document id, with how often each id occurs.
 
@@ -99,24 +108,17 @@ def _tokenized(docs: DataFrame, tokenizer: str, file_tokens: int) -> DataFrame:
 
 
 def _frequencies(tokenized: DataFrame) -> np.ndarray:
-    """How often each id occurs in the whole corpus, summed within tasks first."""
+    """How often each id occurs in the whole corpus."""
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
-        for batch in batches:
-            for counts in batch.column("counts"):
-                total = total + np.frombuffer(counts.as_py(), dtype=np.int64)
+        for counts in (counts for batch in batches for counts in batch.column("counts")):
+            total = total + np.frombuffer(counts.as_buffer(), dtype=np.int64)
         if isinstance(total, np.ndarray):
-            parts = [part.tobytes() for part in np.array_split(total, _COUNT_PARTS)]
-            yield pa.RecordBatch.from_pydict({"part": pa.array(range(_COUNT_PARTS), pa.int32()), "counts": pa.array(parts, pa.binary())})
-
-    def merge(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(counts.as_py(), dtype=np.int64) for counts in table.column("counts"))
-        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+            yield partial(total)
 
-    schema = "part int, counts binary"
-    parts = tokenized.select("counts").mapInArrow(add, schema).groupBy("part").applyInArrow(merge, schema).orderBy("part").collect()
-    return np.concatenate([np.frombuffer(row.counts, dtype=np.int64) for row in parts]) if parts else np.zeros(1, dtype=np.int64)
+    found = add_up(tokenized.select("counts").mapInArrow(add, SCHEMA))
+    return found[0] if found else np.zeros(1, dtype=np.int64)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, file_tokens: int = FILE_TOKENS) -> DataFrame:
@@ -137,22 +139,23 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, file_tokens:
     kind = np.uint16 if len(rank) <= 1 << 16 else np.uint32
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            file = f"{folder}/part-{row['partition']:06d}-{row['part']:06d}.tokens"
-            lengths, ids = np.frombuffer(row["lengths"], dtype="<u4"), np.frombuffer(row["ids"], dtype=kind)
+        forget_encoders()
+        for row in _rows(batches):
+            file = f"{folder}/part-{row['partition'].as_py():06d}-{row['part'].as_py():06d}.tokens"
+            lengths, ids = np.frombuffer(row["lengths"].as_buffer(), dtype="<u4"), np.frombuffer(row["ids"].as_buffer(), dtype=kind)
             ends = np.cumsum(lengths, dtype=np.int64)
             with committed(file) as out:
                 first = 0
                 while first < len(lengths):
                     begin = ends[first - 1] if first else 0
-                    last = max(first + 1, int(np.searchsorted(ends, begin + (1 << 20), side="right")))
+                    last = max(first + 1, int(np.searchsorted(ends, begin + FRAME_TOKENS, side="right")))
                     control, data = pack(rank[ids[begin : ends[last - 1]]])
                     out.write(np.array([last - first, ends[last - 1] - begin], dtype="<u4").tobytes())
                     out.write(lengths[first:last].tobytes())
                     out.write(control)
                     out.write(data)
                     first = last
-            manifest = {"file": [file], "partition": [row["partition"]], "part": [row["part"]], "documents": [row["documents"]], "tokens": [len(ids)]}
+            manifest = {"file": [file], **{c: pa.array([row[c].as_py()], row[c].type) for c in ("partition", "part", "documents")}, "tokens": [len(ids)]}
             yield pa.RecordBatch.from_pydict(manifest, schema=pa.schema([("file", pa.string()), ("partition", pa.int32()), ("part", pa.int32()), ("documents", pa.binary()), ("tokens", pa.int64())]))
 
     columns = ["partition", "part", "documents", "lengths", "ids"]
@@ -166,12 +169,13 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Decode the files of a manifest: ``doc_id``, ``start``, ``ids`` (little-endian unsigned 32-bit) per text."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         system, root = split_uri(folder)
         with system.open_input_stream(f"{root}/ids.bin", compression=None) as source:
             by_rank = np.frombuffer(source.read(), dtype="<u4")
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            documents, start = np.frombuffer(row["documents"], dtype=np.int64), row["start"]
-            with system.open_input_file(split_uri(row["file"])[1]) as source:
+        for row in _rows(batches):
+            documents, start = np.frombuffer(row["documents"].as_buffer(), dtype=np.int64), row["start"].as_py()
+            with system.open_input_file(split_uri(row["file"].as_py())[1]) as source:
                 content = np.frombuffer(source.read(), dtype=np.uint8)
             at = 0
             while at < len(content):

@@ -123,6 +123,11 @@ def encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(definition)
 
 
+def forget_encoders() -> None:
+    """Free the memory that encoders take in a worker which now does something else."""
+    encoder.cache_clear()
+
+
 def shared_definition(spark: SparkSession, path: str) -> Broadcast:
     """The tokenizer file at a path on the driver (a few MB), for use in tasks."""
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
