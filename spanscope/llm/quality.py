@@ -93,7 +93,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8, steps: in
     return QualityModel(vectors, layer)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 4_000) -> QualityModel:
     """Fit the model on at most ``max_documents`` labelled documents, chosen by a hash of their ids.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
