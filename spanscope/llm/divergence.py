@@ -82,7 +82,7 @@ def _packed(run: pa.Table) -> bytes:
 def _postings(run: bytes) -> Iterator[tuple]:
     """The postings of a run one by one; only a small part of it is unpacked at a time."""
     for part in pa.ipc.open_stream(run):
-        yield from zip(*(column.to_pylist() for column in part.columns))
+        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in part.columns))
 
 
 def sorted_runs(docs: DataFrame, shards: int) -> DataFrame:
@@ -128,7 +128,7 @@ def term_frequencies(docs: DataFrame, min_documents: int) -> DataFrame:
 
     def merge(runs: pa.Table) -> pa.Table:
         kept = [[], [], [], []]
-        postings = heapq.merge(*(_postings(run.as_py()) for run in runs.column("run")), key=itemgetter(0, 1, 2))
+        postings = heapq.merge(*(_postings(run.as_py()) for run in runs.column("run")))
         for (lang, term), own in groupby(postings, itemgetter(0, 1)):
             counts, documents = {}, 0
             for _, _, source, count, containing in own:
