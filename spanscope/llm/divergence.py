@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from spanscope.llm.storage import stored
 from spanscope.llm.words import NO_LETTER, Texts, slices, span_hashes, word_starts
 
-SLICE_BYTES = 4 << 20
-BLOCK_POSTINGS = 1_500_000
+SLICE_BYTES = 2 << 20
+BLOCK_POSTINGS = 1_000_000
 PAIRS_AT_ONCE = 1 << 20
 _MERGED_AT_ONCE = 2_000
 #: Added to every count, so that no word is impossible.
