@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscope.plans import all_tenants, clocks, failures, graphs, health, inventory, latency, layers, replay, reports, service, sessions, trees
+from spanscope.plans import all_tenants, clocks, failures, graphs, health, inventory, latency, layers, replay, reports, revisions, routes, service, sessions, shifts, trees
 from spanscope.sources import archive, export, export_batches, restore, tables
 from spanscope.sources.requests import DELETE, parse_api_requests
 from spanscope.sources.spans import canonical, normalize_spans, read_table
@@ -237,6 +237,22 @@ def edge_error_rates(spark, base):
     return health.edge_error_rates(_spans(spark, base, keep=("status_code",)))
 
 
+def edge_traffic_shifts(spark, base):
+    """Periods in which each call edge carried a steady part of its tenant's calls."""
+    return shifts.edge_traffic_shifts(_spans(spark, base))
+
+
+def fill_missing_commits(spark, base):
+    """The commit of every span, taken from its callers or its service where it has none."""
+    spans = _spans(spark, base, keep=("ingested_at", "service_name"))
+    return revisions.fill_missing_commits(spans.fillna("", ["service_name"]))
+
+
+def route_footprint(spark, base):
+    """Functions behind every HTTP route: how many requests reach them, and their own time."""
+    return routes.route_footprint(normalize_spans(_raw(spark, base), keep=("ingested_at",)))
+
+
 def error_origins(spark, base):
     """Per function, how many failures began there and how far they spread up the call chain."""
     spans = _spans(spark, base, keep=("ingested_at", "status_code"))
