@@ -1,6 +1,11 @@
 """Fingerprints of small texts made up for the tests."""
 
-from spanscope.llm.spot_signatures import compare_versions
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from spanscope.llm.spot_signatures import compare_versions, members, search, signatures
 
 
 def compared(spark, rows):
@@ -28,3 +33,36 @@ def test_likeness_follows_shared_chains(spark):
     assert found[2].near_edited == found[4].near_edited == found[5].near_edited == 1
     assert found[3].near_edited == 0 and found[5].near_next == 0
     assert found[2].fingerprint == "" and found[5].fingerprint != ""
+
+
+def versions(count):
+    """Texts of different lengths, each with copies and more and more changed versions."""
+    rnd = random.Random(7)
+    words = [f"w{k}" for k in range(400)] + ["the", "of", "and"] * 60
+    texts = [None, "", "...", "solo", "solo", "the of and"]
+    for _ in range(count):
+        text = rnd.choices(words, k=rnd.choice([3, 10, 40, 150, 600]))
+        texts += [" ".join(text)] * 2
+        for _ in range(5):
+            text[rnd.randrange(len(text))] = rnd.choice(words)
+            texts.append(" ".join(text))
+    return texts
+
+
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_search_finds_what_comparing_all_pairs_finds(spark, percent):
+    docs = spark.createDataFrame([(k, text, "x") for k, text in enumerate(versions(40))], "doc_id long, text string, set_id string")
+    queries = docs.where("doc_id % 3 = 0")
+    found = search(docs, queries, percent).collect()
+    sets = {r.set_id: set(r.signatures) for r in members(docs).join(docs.select("doc_id", signatures(F.col("text")).alias("signatures")), "doc_id").collect()}
+    assert sets.pop(None) == set()
+    asked = {r.set_id for r in members(queries).collect()} - {None}
+    expected = {(a, b) for a in asked for b in sets if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    assert {(r.query_set, r.set_id) for r in found} == expected and len(found) == len(expected) > len(asked)
+    assert all(r.likeness == len(sets[r.query_set] & sets[r.set_id]) / len(sets[r.query_set] | sets[r.set_id]) for r in found)
+
+
+def test_search_in_empty_tables(spark):
+    docs = spark.createDataFrame([(1, "the house of cards")], "doc_id long, text string")
+    assert search(docs.limit(0), docs).count() == search(docs, docs.limit(0)).count() == 0
+    assert compare_versions(docs.limit(0).select("doc_id", "text", F.col("text").alias("edited_text"), F.col("text").alias("next_text"))).count() == 0
