@@ -549,10 +549,7 @@ def stream_span_timeline(spark, base):
 def stream_span_timeline_watermarked(spark, base):
     """Timeline from the span stream with an event-time watermark bounding state."""
     root = fresh_path(spark, "stream-timeline-wm")
-    return sj.run_changelog(
-        sj.span_timeline_watermarked_query(_span_stream(spark, base)), f"{root}/changes", f"{root}/checkpoint",
-        sj.TIMELINE_SCHEMA, ["landscape", "commit_hash", "epoch_ns"],
-    )
+    return sj.run_watermarked_timeline(_span_stream(spark, base), f"{root}/changes", f"{root}/checkpoint")
 
 
 def stream_activity_sessions(spark, base):

@@ -145,24 +145,34 @@ def span_timeline_query(stream: DataFrame, bucket_ns: int = 10**10) -> DataFrame
 def span_timeline_watermarked_query(stream: DataFrame, bucket_ns: int = 10**10, delay: str = "10 minutes") -> DataFrame:
     """Span timeline over event time with a watermark that bounds state.
 
-    Event time is the span start at microsecond precision. Buckets older
-    than the watermark are finalized and dropped from state; spans arriving
-    for them later are ignored. ``bucket_ns`` must be whole microseconds.
+    Event time is the span start at microsecond precision, or the span's arrival if
+    its start lies after that: a clock that runs ahead must not move the
+    watermark past everyone else's spans. State older than the watermark is
+    finalized and dropped; spans arriving for it later are ignored. ``bucket_ns``
+    must be whole microseconds. A bucket has one count per ``window_ns``, the
+    bucket of event time; :func:`run_watermarked_timeline` adds them up.
     """
     if bucket_ns % 1000:
         raise ValueError("bucket_ns must be a whole number of microseconds")
-    spans = normalize_spans(stream, with_attributes=False).withColumn(
-        "event_time", F.timestamp_micros(floor_div(F.col("start_ns"), 1000))
-    )
+    started = F.timestamp_micros(floor_div(F.col("start_ns"), 1000))
+    spans = normalize_spans(stream, keep=["ingested_at"], with_attributes=False).withColumn("event_time", F.least(started, "ingested_at"))
     width = f"{bucket_ns // 1000} microseconds"
     agg = spans.withWatermark("event_time", delay).groupBy(
-        "landscape", "commit_hash", F.window("event_time", width)
+        "landscape", "commit_hash", time_bucket("start_ns", bucket_ns).alias("epoch_ns"), F.window("event_time", width)
     ).agg(F.count(F.lit(1)).alias("span_count"))
     return agg.select(
-        "landscape", "commit_hash", (F.unix_micros(F.col("window.start")) * 1000).alias("epoch_ns"), "span_count"
+        "landscape", "commit_hash", "epoch_ns", (F.unix_micros(F.col("window.start")) * 1000).alias("window_ns"), "span_count"
     )
 
 
+def run_watermarked_timeline(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Run the watermarked timeline into a changelog folder and return its current counts."""
+    schema = StructType([*TIMELINE_SCHEMA.fields, StructField("window_ns", LongType())])
+    keys = ["landscape", "commit_hash", "epoch_ns"]
+    counts = run_changelog(span_timeline_watermarked_query(stream), out, checkpoint, schema, [*keys, "window_ns"])
+    return counts.groupBy(*keys).agg(F.sum("span_count").alias("span_count"))
+
+
 def run_changelog(query_df: DataFrame, out: str, checkpoint: str, schema: StructType, keys) -> DataFrame:
     """Run an update-mode aggregation into a changelog folder and return its current rows."""
     run_until_drained(

@@ -6,6 +6,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spanscope.plans import all_tenants
 from spanscope.sources import tables
@@ -13,6 +14,7 @@ from spanscope.sources.spans import normalize_spans, read_raw_spans
 from spanscope.streaming import graph as sg
 from spanscope.streaming import jobs as sj
 from spanscope.streaming.common import file_stream
+from tests.conftest import raw_spans
 from tests.oracle import rows_of_spark
 
 CHUNKS = 4
@@ -106,10 +108,7 @@ def test_ingest_restart_and_replayed_batch(spark, chunk_dir):
 def test_watermarked_timeline_drops_only_late_spans(spark, chunk_dir):
     src = feed(chunk_dir, CHUNKS)
     work = tempfile.mkdtemp(prefix="spanscope-wm-")
-    got = sj.run_changelog(
-        sj.span_timeline_watermarked_query(file_stream(spark, src, max_files=1)),
-        f"{work}/changes", f"{work}/cp", sj.TIMELINE_SCHEMA, ["landscape", "commit_hash", "epoch_ns"],
-    )
+    got = sj.run_watermarked_timeline(file_stream(spark, src, max_files=1), f"{work}/changes", f"{work}/cp")
     full = {(r[0], r[1], r[2]): r[3] for r in rows_of_spark(all_tenants.span_timeline_all(whole(spark, chunk_dir)))}
     for land, commit, epoch, count in rows_of_spark(got):
         # A watermark can only lose spans, never invent them.
@@ -117,6 +116,17 @@ def test_watermarked_timeline_drops_only_late_spans(spark, chunk_dir):
     assert sum(r[3] for r in rows_of_spark(got)) > 0.9 * sum(full.values())
 
 
+def test_clock_far_ahead_makes_no_other_span_late(spark):
+    work = tempfile.mkdtemp(prefix="spanscope-ahead-")
+    second, year = 10**9, 365 * 86400
+    for minute, ahead in enumerate([year, 0, 0]):
+        rows = raw_spans(spark, [("L", f"s{minute}{k}", "", "A", "e", "f", (minute * 60 + k + ahead * (k == 0)) * second, 1, None) for k in range(3)])
+        rows = rows.withColumn("ingested_at", F.timestamp_seconds(F.lit(minute * 60 + 5)))
+        rows.coalesce(1).write.mode("append").parquet(f"{work}/spans")
+    got = sj.run_watermarked_timeline(file_stream(spark, f"{work}/spans", max_files=1), f"{work}/changes", f"{work}/cp")
+    assert {r.epoch_ns // second: r.span_count for r in got.collect()} == {0: 2, 60: 3, 120: 3, year: 1}
+
+
 def test_ingest_lag_counts_every_row_in_any_order(spark, chunk_dir, data_dir):
     from spanscope.plans.reference_sql import reference_sql
     from tests.oracle import duck, rows_of_sql
