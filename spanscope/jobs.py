@@ -25,6 +25,7 @@ from spanscope.operators.calls import span_calls
 from spanscope.schema import EXPORT_BATCH_SCHEMA
 from spanscope.streaming import graph as sg
 from spanscope.streaming import jobs as sj
+from spanscope.streaming import sampling
 from spanscope.streaming.common import file_stream, run_until_drained
 
 DEFAULT_TENANT = "007"
@@ -581,6 +582,13 @@ def ingest_lag(spark, base):
     )
 
 
+def stream_tail_sampling(spark, base):
+    """Rows of failed and slow traces and of about a tenth of the rest, from the span stream."""
+    root = fresh_path(spark, "tail-sampling")
+    columns = ["landscape_token", "trace_id", "span_id", "parent_span_id", "start_ns", "duration_ns", "status_code", "ingested_at"]
+    return sampling.run_tail_sampling(_span_stream(spark, base).select(columns), f"{root}/spans", f"{root}/checkpoint")
+
+
 def stream_dedupe_spans(spark, base):
     """First arrival of each tenant and span id, from the span stream."""
     root = fresh_path(spark, "stream-dedupe")
