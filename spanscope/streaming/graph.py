@@ -1,11 +1,11 @@
 """Communication graphs kept current from a span stream.
 
-Calls come from a stream-stream inner join of child spans with parent spans
-on (tenant, span id): whichever side arrives later finds the other in the
-join state, so parents and children may arrive in any order, and each pair
-is emitted exactly once. The graph rules let a parent start at any time, so
-the join state cannot be bounded by a watermark; it holds every span once
-(a RocksDB state store keeps it on disk at scale).
+Parents and children may arrive in any order, and a parent may start at any
+time, so every span has to be kept. Each micro-batch stores its spans in a
+folder, then joins them with each other and with all stored before: new
+children meet all parents, earlier children only the new parents, so each pair
+is found exactly once. These are ordinary joins over files, which need neither
+memory for all spans nor a state store.
 
 Each micro-batch's new calls are rolled up into additive partial aggregates
 (counts, sums, minima, maxima per edge and function) stored under the
@@ -17,10 +17,13 @@ name is part of the partial key.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from spanscope.functions import span_end, time_bucket
+from spanscope.operators.calls import span_calls
 from spanscope.operators.edges import GRAPH_COLUMNS, merge_directions
 from spanscope.sources.spans import normalize_spans
 from spanscope.streaming.common import read_attempts, run_until_drained, write_attempt
@@ -31,17 +34,22 @@ MINUTE_NS = 6 * 10**10
 HOUR_NS = 36 * 10**11
 
 
-def call_stream(stream: DataFrame) -> DataFrame:
-    """Streaming calls: child spans joined with the parent spans of their tenant."""
-    spans = normalize_spans(stream, with_attributes=False)
-    children = spans.where(F.col("parent_span_id") != "").select(
-        "landscape", "commit_hash", "parent_span_id", F.col("object_id").alias("target_id"),
-        "entity_id", "func_name", "start_ns", "duration_ns",
-    )
-    parents = spans.select(
-        "landscape", F.col("span_id").alias("parent_span_id"), F.col("object_id").alias("source_id")
-    )
-    return children.join(parents, ["landscape", "parent_span_id"], "inner")
+_SPANS = StructType(
+    [StructField(c, StringType()) for c in ("landscape", "commit_hash", "span_id", "parent_span_id", "object_id", "entity_id", "func_name")]
+    + [StructField("start_ns", LongType()), StructField("duration_ns", LongType())]
+)
+
+
+def new_calls(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Store the raw spans of a micro-batch under ``out``; return the calls that they complete."""
+    write_attempt(normalize_spans(batch, with_attributes=False).select(_SPANS.fieldNames()), out, batch_id)
+    stored = read_attempts(batch.sparkSession, out, _SPANS)
+    arrived = stored.where(F.col("micro_batch") == batch_id)
+    if batch_id == 0:
+        return span_calls(arrived)
+    known = stored.where(F.col("micro_batch") <= batch_id)
+    earlier = stored.where(F.col("micro_batch") < batch_id)
+    return span_calls(known, arrived).unionByName(span_calls(arrived, earlier))
 
 
 def _rollups(calls: DataFrame) -> dict[str, DataFrame]:
@@ -69,7 +77,7 @@ def rollup_writer(out: str):
     """A ``foreachBatch`` function storing one micro-batch's call rollups under ``out``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.persist(StorageLevel.DISK_ONLY)
         for name, df in _rollups(batch).items():
             write_attempt(df, f"{out}/{name}", batch_id)
         batch.unpersist()
@@ -79,11 +87,12 @@ def rollup_writer(out: str):
 
 def run_call_rollups(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Maintain the partial call rollups under ``out`` from a raw span stream."""
-    run_until_drained(
-        call_stream(stream).writeStream.outputMode("append").foreachBatch(rollup_writer(out)).option(
-            "checkpointLocation", checkpoint
-        )
-    )
+    write = rollup_writer(out)
+
+    def roll_up(batch: DataFrame, batch_id: int) -> None:
+        write(new_calls(batch, f"{out}/spans", batch_id), batch_id)
+
+    run_until_drained(stream.writeStream.foreachBatch(roll_up).option("checkpointLocation", checkpoint))
 
 
 def _read(spark: SparkSession, out: str, name: str) -> DataFrame:

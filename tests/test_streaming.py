@@ -85,6 +85,13 @@ def test_graph_survives_restart_and_any_arrival_order(spark, chunk_dir):
     assert rows_of_spark(got_fc) == rows_of_spark(want_fc)
 
 
+def test_calls_keep_no_spans_in_streaming_state(spark, tmp_path):
+    raw_spans(spark, [("L", "p", "", "A", "e", "f", 5, 9, None), ("L", "c", "p", "B", "e", "g", 6, 1, None)]).write.parquet(f"{tmp_path}/spans")
+    sg.run_call_rollups(file_stream(spark, f"{tmp_path}/spans", max_files=1), f"{tmp_path}/r", f"{tmp_path}/cp")
+    assert [(r.source_id, r.target_id, r.request_count) for r in sg.graph_from_rollups(spark, f"{tmp_path}/r").collect()] == [("A", "B", 1)]
+    assert not os.path.exists(f"{tmp_path}/cp/state")
+
+
 def test_ingest_restart_and_replayed_batch(spark, chunk_dir):
     src = feed(chunk_dir, 1)
     work = tempfile.mkdtemp(prefix="spanscope-in-")
