@@ -7,17 +7,16 @@ children meet all parents, earlier children only the new parents, so each pair
 is found exactly once. These are ordinary joins over files, which need neither
 memory for all spans nor a state store.
 
-Each micro-batch's new calls are rolled up into additive partial aggregates
-(counts, sums, minima, maxima per edge and function) stored under the
+Each micro-batch's new calls are rolled up once, into additive partial aggregates
+(counts, sums, minima, maxima per edge, function and minute) stored under the
 micro-batch id; readers keep one attempt per micro-batch, so a replayed
-micro-batch is counted once. The current graph re-aggregates the partials, which are small
-next to the spans; distinct function counts stay exact because the function
-name is part of the partial key.
+micro-batch is counted once. All results follow from these same partials, so
+the calls are neither kept nor read again; distinct function counts stay exact
+because the function name is part of the partial key.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -52,41 +51,22 @@ def new_calls(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     return span_calls(known, arrived).unionByName(span_calls(arrived, earlier))
 
 
-def _rollups(calls: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "edge_functions": calls.groupBy(*EDGE, "func_name").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("duration_ns").alias("t"),
-            F.min("start_ns").alias("lo"), F.max(span_end()).alias("hi"),
-        ),
-        "callee_functions": calls.groupBy(*EDGE, "entity_id", "func_name").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("duration_ns").alias("t"),
-        ),
-        "edge_hour_functions": calls.groupBy(
-            *EDGE, time_bucket("start_ns", HOUR_NS).alias("window_start_ns"), "func_name"
-        ).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("duration_ns").alias("t"),
-            F.min("start_ns").alias("lo"), F.max(span_end()).alias("hi"),
-        ),
-        "edge_minutes": calls.groupBy(
-            *EDGE, time_bucket("start_ns", MINUTE_NS).alias("window_start_ns")
-        ).agg(F.count(F.lit(1)).alias("n"), F.sum("duration_ns").alias("t")),
-    }
-
-
 def rollup_writer(out: str):
-    """A ``foreachBatch`` function storing one micro-batch's call rollups under ``out``."""
+    """A ``foreachBatch`` function storing the rollup of one micro-batch's calls under ``out``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.DISK_ONLY)
-        for name, df in _rollups(batch).items():
-            write_attempt(df, f"{out}/{name}", batch_id)
-        batch.unpersist()
+        minute = time_bucket("start_ns", MINUTE_NS).alias("minute_ns")
+        rollup = batch.groupBy(*EDGE, "entity_id", "func_name", minute).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("duration_ns").alias("t"),
+            F.min("start_ns").alias("lo"), F.max(span_end()).alias("hi"),
+        )
+        write_attempt(rollup, f"{out}/calls", batch_id)
 
     return write
 
 
 def run_call_rollups(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Maintain the partial call rollups under ``out`` from a raw span stream."""
+    """Maintain the partial call rollup under ``out`` from a raw span stream."""
     write = rollup_writer(out)
 
     def roll_up(batch: DataFrame, batch_id: int) -> None:
@@ -95,13 +75,13 @@ def run_call_rollups(stream: DataFrame, out: str, checkpoint: str) -> None:
     run_until_drained(stream.writeStream.foreachBatch(roll_up).option("checkpointLocation", checkpoint))
 
 
-def _read(spark: SparkSession, out: str, name: str) -> DataFrame:
-    return read_attempts(spark, f"{out}/{name}").drop("micro_batch")
+def _read(spark: SparkSession, out: str) -> DataFrame:
+    return read_attempts(spark, f"{out}/calls").drop("micro_batch")
 
 
 def graph_from_rollups(spark: SparkSession, out: str) -> DataFrame:
     """The merged communication graph of every tenant and commit from the stored partials."""
-    per_fn = _read(spark, out, "edge_functions").groupBy(*EDGE, "func_name").agg(
+    per_fn = _read(spark, out).groupBy(*EDGE, "func_name").agg(
         F.sum("n").alias("n"), F.sum("t").alias("t"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
     edges = per_fn.groupBy(*EDGE).agg(
@@ -116,7 +96,7 @@ def function_calls_from_rollups(spark: SparkSession, out: str) -> DataFrame:
     graph = graph_from_rollups(spark, out).select(
         *SCOPE, F.col("source_id").alias("edge_source"), F.col("target_id").alias("edge_target")
     )
-    per_fn = _read(spark, out, "callee_functions").groupBy(*EDGE, "entity_id", "func_name").agg(
+    per_fn = _read(spark, out).groupBy(*EDGE, "entity_id", "func_name").agg(
         F.sum("n").alias("call_count"), F.sum("t").alias("execution_time")
     )
     lo, hi = F.least("source_id", "target_id"), F.greatest("source_id", "target_id")
@@ -140,7 +120,7 @@ def function_calls_from_rollups(spark: SparkSession, out: str) -> DataFrame:
 
 def edge_window_counts_from_rollups(spark: SparkSession, out: str) -> DataFrame:
     """Calls and callee time per directed edge and one-minute window of the child's start."""
-    return _read(spark, out, "edge_minutes").groupBy(*EDGE, "window_start_ns").agg(
+    return _read(spark, out).groupBy(*EDGE, F.col("minute_ns").alias("window_start_ns")).agg(
         F.sum("n").alias("call_count"), F.sum("t").alias("execution_time")
     )
 
@@ -148,7 +128,8 @@ def edge_window_counts_from_rollups(spark: SparkSession, out: str) -> DataFrame:
 def graph_windows_from_rollups(spark: SparkSession, out: str) -> DataFrame:
     """The merged graph of every tenant and commit per one-hour window of the child's start."""
     keys = [*SCOPE, "window_start_ns"]
-    per_fn = _read(spark, out, "edge_hour_functions").groupBy(*keys, "source_id", "target_id", "func_name").agg(
+    hours = _read(spark, out).withColumn("window_start_ns", time_bucket("minute_ns", HOUR_NS))
+    per_fn = hours.groupBy(*keys, "source_id", "target_id", "func_name").agg(
         F.sum("n").alias("n"), F.sum("t").alias("t"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
     edges = per_fn.groupBy(*keys, "source_id", "target_id").agg(

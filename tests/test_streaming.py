@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spanscope.operators.calls import span_calls
 from spanscope.plans import all_tenants
 from spanscope.sources import tables
 from spanscope.sources.spans import normalize_spans, read_raw_spans
@@ -162,6 +163,25 @@ def test_replayed_rollup_batch_counts_once(spark, hand_spans):
     assert rows_of_spark(got) == rows_of_spark(all_tenants.communication_graph_all(hand_spans))
 
 
+@pytest.mark.parametrize("read, whole_table", [
+    (sg.graph_windows_from_rollups, all_tenants.communication_graph_windows),
+])
+def test_result_follows_from_calls_made_once(spark, hand_spans, tmp_path, read, whole_table):
+    made = spark.sparkContext.accumulator(0)
+    calls = span_calls(hand_spans)
+
+    def counted(rows):
+        for row in rows:
+            made.add(1)
+            yield row
+
+    batch = spark.createDataFrame(calls.rdd.mapPartitions(counted), calls.schema)
+    sg.rollup_writer(f"{tmp_path}/r")(batch, 0)
+    assert made.value == calls.count()
+    want = whole_table(hand_spans)
+    assert rows_of_spark(read(spark, f"{tmp_path}/r").select(want.columns)) == rows_of_spark(want)
+
+
 def test_timeline_emits_only_changed_buckets(spark, chunk_dir):
     from pyspark.sql import functions as F
 
