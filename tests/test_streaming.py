@@ -163,8 +163,14 @@ def test_replayed_rollup_batch_counts_once(spark, hand_spans):
     assert rows_of_spark(got) == rows_of_spark(all_tenants.communication_graph_all(hand_spans))
 
 
+def minutes_of_edges(spans):
+    minute = (F.floor(F.col("start_ns") / sg.MINUTE_NS) * sg.MINUTE_NS).alias("window_start_ns")
+    return span_calls(spans).groupBy(*sg.EDGE, minute).agg(F.count(F.lit(1)).alias("call_count"), F.sum("duration_ns").alias("execution_time"))
+
+
 @pytest.mark.parametrize("read, whole_table", [
     (sg.graph_windows_from_rollups, all_tenants.communication_graph_windows),
+    (sg.edge_window_counts_from_rollups, minutes_of_edges),
 ])
 def test_result_follows_from_calls_made_once(spark, hand_spans, tmp_path, read, whole_table):
     made = spark.sparkContext.accumulator(0)
