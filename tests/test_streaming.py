@@ -171,6 +171,7 @@ def minutes_of_edges(spans):
 @pytest.mark.parametrize("read, whole_table", [
     (sg.graph_windows_from_rollups, all_tenants.communication_graph_windows),
     (sg.edge_window_counts_from_rollups, minutes_of_edges),
+    (sg.function_calls_from_rollups, all_tenants.function_calls_all),
 ])
 def test_result_follows_from_calls_made_once(spark, hand_spans, tmp_path, read, whole_table):
     made = spark.sparkContext.accumulator(0)
