@@ -43,9 +43,9 @@ def trace_requests(raw: DataFrame) -> DataFrame:
     ones stay. Spans of one service share a resource. A document holds a whole
     trace, so a trace has to fit in memory.
     """
-    spans = raw.where(F.col("span_id") != "").select(
-        F.col("landscape_token").alias("landscape"), _text("trace_id").alias("trace_id"), _text("service_name").alias("service"), _span().alias("span")
-    )
+    # Dealt out once, by ranges: a trace comes together, and a tenant's traces lie side by side for whoever writes them.
+    placed = raw.where(F.col("span_id") != "").withColumn("landscape", F.col("landscape_token")).withColumn("trace_id", _text("trace_id"))
+    spans = placed.repartitionByRange("landscape", "trace_id").select("landscape", "trace_id", _text("service_name").alias("service"), _span().alias("span"))
     services = spans.groupBy("landscape", "trace_id", "service").agg(F.collect_list("span").alias("spans"))
     resource = F.struct(
         F.struct(F.array(_attribute(SERVICE_KEY, F.col("service"))).alias("attributes")).alias("resource"),
@@ -58,12 +58,12 @@ def trace_requests(raw: DataFrame) -> DataFrame:
 
 
 def write_archive(requests: DataFrame, path: str) -> None:
-    """Write export requests to a new folder as text, one per line, in one folder per tenant.
+    """Write export requests to a new folder as gzipped text, one per line, in one folder per tenant.
 
     Spark escapes tenant names in folder names, so they may hold any character.
     """
     lines = requests.select("landscape", F.col("payload").alias("value"))
-    lines.hint("rebalance", "landscape").write.mode("errorifexists").partitionBy("landscape").text(path)
+    lines.write.mode("errorifexists").partitionBy("landscape").text(path, compression="gzip")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

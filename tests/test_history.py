@@ -100,3 +100,11 @@ def test_archive_keeps_odd_names_and_attributes(spark, tmp_path):
     attributes = {a["key"]: a["value"]["stringValue"] for a in span["attributes"]}
     assert attributes == {"viz.object.id": "o\n ", "viz.entity.id": "e", "code.function": "f", "vcs.ref.head.revision": "c", "none": ""}
     assert (span["startTimeUnixNano"], span["endTimeUnixNano"], span["status"]["code"]) == (str(2**62), str(2**63), 0)
+
+
+def test_archive_deals_spans_out_once(spark, tmp_path):
+    raw = raw_spans(spark, [("L", "a", "", "A", "e", "f", 0, 9, None), ("M", "b", "a", "B", "e", "g", 1, 5, None)])
+    requests = archive.trace_requests(raw)
+    assert requests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    archive.write_archive(requests, str(tmp_path / "archive"))
+    assert len(list(tmp_path.glob("archive/landscape=*/*.txt.gz"))) == 2
