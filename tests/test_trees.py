@@ -85,3 +85,11 @@ def test_critical_path_contributions_add_up_for_every_trace(spark, data_dir):
     tops = path.where("position = 0").select("landscape", "root_span_id", "duration_ns")
     rows = totals.join(tops, ["landscape", "root_span_id"]).collect()
     assert rows and all(r["sum(contribution_ns)"] == r.duration_ns for r in rows)
+
+
+def final_plan(job, spark):
+    return job(spans(spark, ROWS))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_critical_path_picks_copies_once(spark):
+    assert "min(struct(ingested_at" not in final_plan(trees.critical_path, spark)
