@@ -91,5 +91,9 @@ def final_plan(job, spark):
     return job(spans(spark, ROWS))._jdf.queryExecution().executedPlan().toString()
 
 
+def test_trace_stats_meet_depths_in_one_join(spark):
+    assert final_plan(trees.trace_tree_stats, spark).count("Join") == 1
+
+
 def test_critical_path_picks_copies_once(spark):
     assert "min(struct(ingested_at" not in final_plan(trees.critical_path, spark)
