@@ -7,6 +7,7 @@ import pytest
 
 from spanscope import jobs
 from spanscope.operators.calls import span_calls
+from spanscope.operators.edges import directed_edges
 from spanscope.sources.spans import normalize_spans, read_table
 
 
@@ -72,3 +73,10 @@ def test_heavy_hitters_bounds(spark, base):
             assert (land, ent) not in got
     for (land, ent), c in got.items():
         assert ent != "" and abs(c - counts[(land, ent)]) <= 0.001 * totals[land]
+
+
+def test_edges_with_few_functions_have_small_sketches(spark, base):
+    spans = normalize_spans(read_table(spark, base, "trace_spans"), with_attributes=False)
+    edges = directed_edges(span_calls(spans), approx_functions=0.01)
+    plan = edges._jdf.queryExecution().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
