@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanscope.operators.chains import resolve_chains
-from spanscope.plans.trees import tree_nodes
+from spanscope.plans.trees import numbered_nodes
 from spanscope.session import scratch_root
 
 ROUTE_ATTRIBUTE = "http.route"
@@ -24,17 +24,16 @@ def route_footprint(spans: DataFrame) -> DataFrame:
     """
     scratch_root(spans.sparkSession)
     route = F.coalesce(F.try_element_at("attributes", F.lit(ROUTE_ATTRIBUTE)), F.lit(""))
-    nodes = tree_nodes(spans.withColumn("route", route), (*_FUNCTION, "route")).checkpoint()
-    link = F.when((F.col("route") == "") & F.col("parent_found"), F.col("parent_span_id")).alias("link")
-    chains = resolve_chains(nodes.select("landscape", "span_id", link), ["landscape"], "span_id", "link")
-    requests = nodes.where("route <> ''").select("landscape", F.col("span_id").alias("top"), "route")
-    served = chains.join(requests, ["landscape", "top"]).select("landscape", "span_id", "top", "route")
-
-    inner = nodes.where("parent_found").groupBy("landscape", F.col("parent_span_id").alias("span_id")).agg(F.sum("duration_ns").alias("inner_ns"))
-    own = nodes.drop("route").join(inner, ["landscape", "span_id"], "left").withColumn("self_ns", F.col("duration_ns") - F.coalesce("inner_ns", F.lit(0)))
+    nodes = numbered_nodes(spans.withColumn("route", route), ("entity_id", "func_name", "route"))
+    link = F.when(F.col("route") == "", F.col("parent")).alias("link")
+    chains = resolve_chains(nodes.select("number", link), [], "number", "link").select("number", "top")
+    requests = nodes.where("route <> ''").select(F.col("number").alias("top"), "landscape", "route")
+    served = chains.join(requests.drop("landscape"), "top")
+
+    own = nodes.select("number", "landscape", *_FUNCTION, (F.col("duration_ns") - F.coalesce("inner_ns", F.lit(0))).alias("self_ns"))
     keys = ["landscape", "route", *_FUNCTION]
     # Spans are added up per request first, so that a route with many requests isn't counted in one task.
-    per_request = own.join(served, ["landscape", "span_id"]).groupBy(*keys, "top").agg(F.count("*").alias("spans"), F.sum("self_ns").alias("self_ns"))
+    per_request = own.join(served, "number").groupBy(*keys, "top").agg(F.count("*").alias("spans"), F.sum("self_ns").alias("self_ns"))
     functions = per_request.groupBy(*keys).agg(F.sum("spans").alias("span_count"), F.count("*").alias("request_count"), F.sum("self_ns").alias("self_ns"))
     totals = requests.groupBy("landscape", "route").agg(F.count("*").alias("requests"))
     share = (F.col("request_count") / F.col("requests")).alias("request_share")

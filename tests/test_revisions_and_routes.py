@@ -9,6 +9,8 @@ import pytest
 
 from spanscope import jobs
 from spanscope.operators.carry import carry_forward
+from spanscope.operators.chains import resolve_chains
+from spanscope.plans import routes
 from spanscope.plans.revisions import fill_missing_commits
 from spanscope.plans.routes import route_footprint
 from tests.oracle import rows_of_spark
@@ -123,3 +125,10 @@ def test_values_carry_over_many_ranges(spark):
     points = [("a", k, f"v{k}" if k % 700 == 5 else None) for k in range(3000)] + [("b", 1, None), ("b", 2, "w")]
     found = {(r.key, r.at): r.value for r in carry_forward(spark.createDataFrame(points, "key string, at long, value string"), ["key"], "at", "value").collect()}
     assert found == {("a", k): f"v{(k - 5) // 700 * 700 + 5}" if k >= 5 else None for k in range(3000)} | {("b", 1): None, ("b", 2): "w"}
+
+
+def test_requests_are_found_by_number(spark, data_dir, monkeypatch):
+    followed = []
+    monkeypatch.setattr(routes, "resolve_chains", lambda nodes, *rest: followed.append(nodes.dtypes) or resolve_chains(nodes, *rest))
+    jobs.route_footprint(spark, os.path.join(data_dir, "sf0.001"))
+    assert followed == [[("number", "bigint"), ("link", "bigint")]]
