@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from spanscope import jobs
+from spanscope.operators.chains import resolve_chains
+from spanscope.plans import reports
 from tests import graph_model as model
 from tests.oracle import rows_of_spark
 
@@ -112,3 +114,10 @@ def test_scenarios(spark, base):
         groups[land, frozenset(calls)].append((trace, min(starts), max(starts)))
     expected = [(land, min(t[0] for t in own), len(own), len(calls), min(t[1] for t in own), max(t[2] for t in own)) for (land, calls), own in groups.items()]
     same(jobs.trace_scenarios(spark, base), expected)
+
+
+def test_stacks_are_built_from_callers_only(spark, base, monkeypatch):
+    followed = []
+    monkeypatch.setattr(reports, "resolve_chains", lambda nodes, *rest, **named: followed.append(nodes) or resolve_chains(nodes, *rest, **named))
+    jobs.call_path_profile(spark, base)
+    assert dict(followed[0].dtypes)["parent"] == "bigint" and followed[0].where("inner_ns is null").isEmpty()
