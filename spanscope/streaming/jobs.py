@@ -47,11 +47,10 @@ def _stream_name(checkpoint: str) -> str:
 
 def _ingest_batch(table: str, quarantine_path: str, name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Reading the source twice costs less than keeping whole rows with their attributes in memory.
         good, bad = tables.split_quarantine(batch)
         tables.write_spans(good, table, f"{name}_{batch_id}")
         write_attempt(bad, quarantine_path, batch_id)
-        batch.unpersist()
 
     return write
 

@@ -3,6 +3,7 @@
 import os
 import tempfile
 import time
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from spanscope.sources.spans import normalize_spans, read_raw_spans
 from spanscope.streaming import graph as sg
 from spanscope.streaming import jobs as sj
 from spanscope.streaming.common import file_stream
-from tests.conftest import raw_spans
+from tests.conftest import HAND_ROWS, raw_spans
 from tests.oracle import rows_of_spark
 
 CHUNKS = 4
@@ -219,3 +220,11 @@ def test_half_written_attempts_are_never_read(spark, tmp_path):
     write_attempt(spark.range(10, 15), path, 1)
     write_attempt(spark.range(10, 15), path, 1)
     assert sorted(r.id for r in read_attempts(spark, path).collect()) == list(range(15))
+
+
+def test_ingestion_keeps_no_rows_in_memory(spark, tmp_path, monkeypatch):
+    kept, batch = [], raw_spans(spark, HAND_ROWS)
+    monkeypatch.setattr(type(batch), "persist", lambda df, *level: kept.append(df) or df)
+    table = f"unkept_{uuid.uuid4().hex}"
+    sj._ingest_batch(table, str(tmp_path / "quarantine"), "unkept")(batch, 0)
+    assert not kept and spark.table(table).count() == len(HAND_ROWS)
