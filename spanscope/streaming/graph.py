@@ -8,15 +8,17 @@ is found exactly once. These are ordinary joins over files, which need neither
 memory for all spans nor a state store.
 
 Each micro-batch's new calls are rolled up once, into additive partial aggregates
-(counts, sums, minima, maxima per edge, function and minute) stored under the
-micro-batch id; readers keep one attempt per micro-batch, so a replayed
-micro-batch is counted once. All results follow from these same partials, so
-the calls are neither kept nor read again; distinct function counts stay exact
-because the function name is part of the partial key.
+(counts, sums, minima, maxima per edge and, as far as the results need them, per
+function and minute) stored under the micro-batch id; readers keep one attempt
+per micro-batch, so a replayed micro-batch is counted once. All results follow
+from such partials, so the calls are neither kept nor read again; distinct
+function counts stay exact because the function name is part of the partial key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -29,6 +31,8 @@ from spanscope.streaming.common import read_attempts, run_until_drained, write_a
 
 SCOPE = ["landscape", "commit_hash"]
 EDGE = [*SCOPE, "source_id", "target_id"]
+#: What partials can tell apart beyond the edge: the called function, its name, and the minute of the call.
+DETAILS = ("entity_id", "func_name", "minute_ns")
 MINUTE_NS = 6 * 10**10
 HOUR_NS = 36 * 10**11
 
@@ -51,12 +55,12 @@ def new_calls(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     return span_calls(known, arrived).unionByName(span_calls(arrived, earlier))
 
 
-def rollup_writer(out: str):
-    """A ``foreachBatch`` function storing the rollup of one micro-batch's calls under ``out``."""
+def rollup_writer(out: str, details: Sequence[str] = DETAILS):
+    """A ``foreachBatch`` function storing the rollup of one micro-batch's calls, per edge and ``details``, under ``out``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        minute = time_bucket("start_ns", MINUTE_NS).alias("minute_ns")
-        rollup = batch.groupBy(*EDGE, "entity_id", "func_name", minute).agg(
+        calls = batch.withColumn("minute_ns", time_bucket("start_ns", MINUTE_NS))
+        rollup = calls.groupBy(*EDGE, *details).agg(
             F.count(F.lit(1)).alias("n"), F.sum("duration_ns").alias("t"),
             F.min("start_ns").alias("lo"), F.max(span_end()).alias("hi"),
         )
@@ -65,9 +69,13 @@ def rollup_writer(out: str):
     return write
 
 
-def run_call_rollups(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Maintain the partial call rollup under ``out`` from a raw span stream."""
-    write = rollup_writer(out)
+def run_call_rollups(stream: DataFrame, out: str, checkpoint: str, details: Sequence[str] = DETAILS) -> None:
+    """Maintain the partial call rollup under ``out`` from a raw span stream.
+
+    Fewer ``details`` make smaller partials, which serve only the results that
+    need no others. A stream keeps its details across restarts.
+    """
+    write = rollup_writer(out, details)
 
     def roll_up(batch: DataFrame, batch_id: int) -> None:
         write(new_calls(batch, f"{out}/spans", batch_id), batch_id)

@@ -190,6 +190,14 @@ def test_result_follows_from_calls_made_once(spark, hand_spans, tmp_path, read,
     assert rows_of_spark(read(spark, f"{tmp_path}/r").select(want.columns)) == rows_of_spark(want)
 
 
+def test_partials_hold_only_the_details_asked_for(spark, tmp_path):
+    calls = [("L", f"c{k}", "p", "B", "e", "g", k * sg.MINUTE_NS, 2, None) for k in range(5)]
+    raw_spans(spark, [("L", "p", "", "A", "e", "f", 5, 9, None), *calls]).write.parquet(f"{tmp_path}/spans")
+    sg.run_call_rollups(file_stream(spark, f"{tmp_path}/spans"), f"{tmp_path}/r", f"{tmp_path}/cp", ["entity_id", "func_name"])
+    assert spark.read.parquet(f"{tmp_path}/r/calls").count() == 1
+    assert [(r.name, r.call_count, r.execution_time) for r in sg.function_calls_from_rollups(spark, f"{tmp_path}/r").collect()] == [("g", 5, 10)]
+
+
 def test_timeline_emits_only_changed_buckets(spark, chunk_dir):
     from pyspark.sql import functions as F
 
