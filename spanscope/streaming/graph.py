@@ -27,7 +27,7 @@ from spanscope.functions import span_end, time_bucket
 from spanscope.operators.calls import span_calls
 from spanscope.operators.edges import GRAPH_COLUMNS, merge_directions
 from spanscope.sources.spans import normalize_spans
-from spanscope.streaming.common import read_attempts, run_until_drained, write_attempt
+from spanscope.streaming.common import count_batches, read_attempts, run_until_drained, write_attempt
 
 SCOPE = ["landscape", "commit_hash"]
 EDGE = [*SCOPE, "source_id", "target_id"]
@@ -128,9 +128,13 @@ def function_calls_from_rollups(spark: SparkSession, out: str) -> DataFrame:
 
 def edge_window_counts_from_rollups(spark: SparkSession, out: str) -> DataFrame:
     """Calls and callee time per directed edge and one-minute window of the child's start."""
-    return _read(spark, out).groupBy(*EDGE, F.col("minute_ns").alias("window_start_ns")).agg(
-        F.sum("n").alias("call_count"), F.sum("t").alias("execution_time")
-    )
+    partials = _read(spark, out).withColumnRenamed("minute_ns", "window_start_ns")
+    columns = [*EDGE, "window_start_ns", F.col("n").alias("call_count"), F.col("t").alias("execution_time")]
+    # The partials of a single micro-batch are already the result, unless they tell functions apart.
+    # Counted after the partials were listed, so that a micro-batch ending meanwhile can't slip in.
+    if {"entity_id", "func_name"}.isdisjoint(partials.columns) and count_batches(spark, f"{out}/calls") == 1:
+        return partials.select(*columns)
+    return partials.groupBy(*EDGE, "window_start_ns").agg(F.sum("n").alias("n"), F.sum("t").alias("t")).select(*columns)
 
 
 def graph_windows_from_rollups(spark: SparkSession, out: str) -> DataFrame:

@@ -198,6 +198,20 @@ def test_partials_hold_only_the_details_asked_for(spark, tmp_path):
     assert [(r.name, r.call_count, r.execution_time) for r in sg.function_calls_from_rollups(spark, f"{tmp_path}/r").collect()] == [("g", 5, 10)]
 
 
+def test_windows_of_one_micro_batch_are_not_summed_up_again(spark, hand_spans, tmp_path, capsys):
+    write = sg.rollup_writer(f"{tmp_path}/r", ["minute_ns"])
+    write(span_calls(hand_spans), 0)
+    once = sg.edge_window_counts_from_rollups(spark, f"{tmp_path}/r")
+    want = minutes_of_edges(hand_spans)
+    assert rows_of_spark(once.select(want.columns)) == rows_of_spark(want)
+    once.explain()
+    assert "sum(n" not in capsys.readouterr().out
+    write(span_calls(hand_spans), 1)
+    twice = sg.edge_window_counts_from_rollups(spark, f"{tmp_path}/r")
+    doubled = want.withColumn("call_count", F.col("call_count") * 2).withColumn("execution_time", F.col("execution_time") * 2)
+    assert rows_of_spark(twice.select(want.columns)) == rows_of_spark(doubled)
+
+
 def test_timeline_emits_only_changed_buckets(spark, chunk_dir):
     from pyspark.sql import functions as F
 
