@@ -5,7 +5,10 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from spanscope.llm import language, licences, toxicity
+from spanscope.llm.storage import stored
 
 
 def speaker(seed, syllables):
@@ -96,3 +99,11 @@ def test_licence_families(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, family string")
     found = licences.find_licences(docs, *licences.train(docs)).collect()
     assert {r.doc_id: (r.notice, r.family) for r in found} == notices and {r.paragraph for r in found} == {2}
+
+
+def test_licence_model_learns_from_every_ordinary_paragraph(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(licences, "stored", lambda df, purpose: kept.setdefault(purpose, stored(df, purpose)))
+    docs = spark.range(700).select(F.col("id").alias("doc_id"), F.lit("The right of way.\nHuman rights\nAll rights reserved.").alias("text"))
+    licences.train(docs)
+    assert kept["ordinary"].agg(F.sum("number")).first()[0] == 1400
